@@ -36,19 +36,19 @@ def iso_event_time(text: Column) -> Column:
         return F.regexp_extract(text, ISO_EVENT_TIME_PATTERN, i)
 
     shaped = text.rlike(ISO_EVENT_TIME_PATTERN)
-    hh = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")).cast("int")
-    mi = F.coalesce(F.nullif(part(5), F.lit("")), F.lit("0")).cast("int")
-    ss = F.coalesce(F.nullif(part(6), F.lit("")), F.lit("0")).cast("int")
-    frac = F.rpad(F.coalesce(part(7), F.lit("")), 6, "0").cast("int")
+    hh = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")).try_cast("int")
+    mi = F.coalesce(F.nullif(part(5), F.lit("")), F.lit("0")).try_cast("int")
+    ss = F.coalesce(F.nullif(part(6), F.lit("")), F.lit("0")).try_cast("int")
+    frac = F.rpad(F.coalesce(part(7), F.lit("")), 6, "0").try_cast("int")
     seconds = (ss.cast("decimal(16,6)") + frac.cast("decimal(16,6)") / F.lit(1000000)).cast("decimal(16,6)")
-    local = F.try_make_timestamp(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
+    local = F.try_make_timestamp(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
                                  hh, mi, seconds, F.lit("UTC"))
     sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    oh = F.coalesce(F.nullif(part(10), F.lit("")).cast("int"), F.lit(0))
-    om = F.coalesce(F.nullif(part(11), F.lit("")).cast("int"), F.lit(0))
+    oh = F.coalesce(F.nullif(part(10), F.lit("")).try_cast("int"), F.lit(0))
+    om = F.coalesce(F.nullif(part(11), F.lit("")).try_cast("int"), F.lit(0))
     offset_ok = (oh <= 23) & (om <= 59)
-    valid = shaped & (part(1).cast("int") >= 1) & (hh <= 23) & (mi <= 59) & (ss <= 59) & offset_ok
-    micros = F.unix_micros(local) - sign.cast("long") * (oh.cast("long") * 3600 + om.cast("long") * 60) * 1000000
+    valid = shaped & (part(1).try_cast("int") >= 1) & (hh <= 23) & (mi <= 59) & (ss <= 59) & offset_ok
+    micros = F.unix_micros(local) - sign.try_cast("long") * (oh.try_cast("long") * 3600 + om.try_cast("long") * 60) * 1000000
     return F.when(valid & local.isNotNull(), F.timestamp_micros(micros))
 
 
@@ -70,8 +70,8 @@ def is_ipv4_text(text: Column) -> Column:
 def ipv4_to_number(text: Column) -> Column:
     """Dotted-quad text as an unsigned 32-bit number in a bigint; null for anything else."""
     octets = F.split(text, r"\.")
-    number = (F.get(octets, 0).cast("long") * 16777216 + F.get(octets, 1).cast("long") * 65536
-              + F.get(octets, 2).cast("long") * 256 + F.get(octets, 3).cast("long"))
+    number = (F.get(octets, 0).try_cast("long") * 16777216 + F.get(octets, 1).try_cast("long") * 65536
+              + F.get(octets, 2).try_cast("long") * 256 + F.get(octets, 3).try_cast("long"))
     return F.when(is_ipv4_text(text), number)
 
 

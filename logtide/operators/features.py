@@ -29,15 +29,23 @@ def window_end(start: Column, minutes: int) -> Column:
     return start + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(minutes))
 
 
-def normalize_events(raw: DataFrame) -> DataFrame:
-    """Parse event times (dropping rows that do not parse) and fill method, endpoint and label defaults."""
+def normalize_events(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Parse event times (dropping rows that do not parse) and fill method, endpoint and label defaults.
+
+    ``carry`` names further input columns to pass through unchanged.
+    """
     return (raw.withColumn("event_time", iso_event_time(F.col("timestamp")))
             .where(F.col("event_time").isNotNull())
             .select("timestamp", "event_time",
                     F.coalesce(F.col("method"), F.lit("UNKNOWN")).alias("http_method"),
                     F.coalesce(F.col("endpoint"), F.lit("/unknown")).alias("endpoint"),
                     "status_code", "response_time_ms", "user_id", "ip", "session_id", "country", "is_vpn",
-                    F.coalesce(F.col("is_bot").cast("double"), F.lit(0.0)).alias("is_bot")))
+                    F.coalesce(F.col("is_bot").cast("double"), F.lit(0.0)).alias("is_bot"),
+                    *[c for c in carry if c not in _NORMALIZED_COLUMNS]))
+
+
+_NORMALIZED_COLUMNS = ("timestamp", "event_time", "http_method", "endpoint", "status_code", "response_time_ms",
+                       "user_id", "ip", "session_id", "country", "is_vpn", "is_bot")
 
 
 def server_error_flag(status: Column) -> Column:
@@ -154,5 +162,5 @@ FEATURE_COLUMNS = [
 
 def engineer_features(raw: DataFrame, sample_rate: float = 1.0, extra: tuple[str, ...] = ()) -> DataFrame:
     """The scoring feature frame: normalized events, calendar flags and window features."""
-    events = add_calendar_features(normalize_events(sample_events(raw, sample_rate)))
+    events = add_calendar_features(normalize_events(sample_events(raw, sample_rate), carry=extra))
     return attach_window_features(events).select(*FEATURE_COLUMNS, *extra)

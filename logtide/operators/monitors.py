@@ -64,7 +64,7 @@ def hour_prefix(ts: Column) -> Column:
 
 def partition_hour(rel_key: Column) -> Column:
     """The hour a 'year=/month=/day=/hour=' key names, or null."""
-    parts = [F.regexp_extract(rel_key, _HOUR_PREFIX, i).cast("int") for i in range(1, 5)]
+    parts = [F.regexp_extract(rel_key, _HOUR_PREFIX, i).try_cast("int") for i in range(1, 5)]
     return F.when(rel_key.rlike(_HOUR_PREFIX),
                   F.try_make_timestamp(parts[0], parts[1], parts[2], parts[3], F.lit(0), F.lit(0), F.lit("UTC")))
 

@@ -17,8 +17,9 @@ def latest_review_per_alert(reviews: DataFrame) -> DataFrame:
     """One row per alert: its latest review (ties: greatest reviewer, then true > false > null)
     and the number of distinct review rows. A single grouped aggregation."""
     verdict_rank = F.when(F.col("confirmed"), F.lit(2)).when(~F.col("confirmed"), F.lit(1)).otherwise(F.lit(0))
-    best = F.max(F.struct(F.col("reviewed_at"), F.col("reviewer"), verdict_rank.alias("__v"),
-                          *[F.col(c) for c in REVIEW_COLUMNS]))
+    best = F.max_by(F.struct(*[F.col(c) for c in REVIEW_COLUMNS]),
+                    F.struct(F.col("reviewed_at").alias("__t"), F.col("reviewer").alias("__r"), verdict_rank.alias("__v"),
+                             *[F.col(c).alias(f"__{c}") for c in REVIEW_COLUMNS]))
     agg = reviews.groupBy("alert_id").agg(
         best.alias("__best"),
         F.count_distinct(F.struct(*[F.col(c) for c in REVIEW_COLUMNS])).alias("reviews"))

@@ -104,3 +104,26 @@ DEAD_LETTER_SCHEMA = T.StructType([
 def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(path).select(
         "line_id", "received_at", "stage", "reason", "payload")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def upsert_new_keys(rows: DataFrame, path: str, key: str) -> None:
+    """Merge rows into a keyed Parquet table whose rows never change once written.
+
+    Keys are content-derived, so an existing key already holds the same values:
+    only keys not yet in the table are appended, and replaying a batch writes
+    nothing. Only the key column of the table is read for the anti join.
+    """
+    spark = rows.sparkSession
+    new = rows.dropDuplicates([key])
+    if path_exists(spark, path):
+        existing = spark.read.parquet(path).select(key)
+        new = new.join(existing, key, "left_anti")
+    new.write.mode("append").parquet(path)
