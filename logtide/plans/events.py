@@ -132,3 +132,163 @@ def heuristic_scoring_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     score_batch(_raw(spark, data_dir), out, batch_id=0)
     enriched = spark.read.parquet(f"{out}/enriched")
     return enriched.select(*features.FEATURE_COLUMNS, "anomaly_score", "anomaly_mode", "is_alert")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above.
+
+# Raw events whose ISO timestamp is a real instant, with that instant as event_time (UTC).
+NORMALIZED_EVENTS_SQL = r"""
+WITH __parts AS (
+  SELECT *, regexp_extract("timestamp",
+      '^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|([+-])(\d{2}):(\d{2}))?)?$',
+      ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z', 'sg', 'oh', 'om']) AS __p
+  FROM raw_events
+), __valid AS (
+  SELECT *,
+    epoch_us(try_strptime(__p.y || '-' || __p.mo || '-' || __p.d, '%Y-%m-%d')) AS __day_us,
+    coalesce(try_cast(nullif(__p.h, '') AS BIGINT), 0) AS __h,
+    coalesce(try_cast(nullif(__p.mi, '') AS BIGINT), 0) AS __mi,
+    coalesce(try_cast(nullif(__p.s, '') AS BIGINT), 0) AS __s,
+    coalesce(try_cast(rpad(__p.f, 6, '0') AS BIGINT), 0) AS __f,
+    coalesce(try_cast(nullif(__p.oh, '') AS BIGINT), 0) AS __oh,
+    coalesce(try_cast(nullif(__p.om, '') AS BIGINT), 0) AS __om
+  FROM __parts
+  WHERE regexp_full_match("timestamp",
+      '(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?(Z|([+-])(\d{2}):(\d{2}))?)?')
+), normalized_events AS (
+  SELECT "timestamp",
+    timezone('UTC', make_timestamp(__day_us + ((__h * 60 + __mi) * 60 + __s) * 1000000 + __f
+        - (CASE WHEN __p.sg = '-' THEN -1 ELSE 1 END) * (__oh * 60 + __om) * 60000000)) AS event_time,
+    coalesce(method, 'UNKNOWN') AS http_method, coalesce(endpoint, '/unknown') AS endpoint,
+    status_code, response_time_ms, user_id, ip, session_id, country, is_vpn,
+    coalesce(CAST(is_bot AS DOUBLE), 0.0) AS is_bot
+  FROM __valid
+  WHERE __day_us IS NOT NULL AND try_cast(__p.y AS INT) >= 1 AND __h <= 23 AND __mi <= 59 AND __s <= 59
+    AND __oh <= 23 AND __om <= 59
+)
+"""
+
+NORMALIZE_EVENTS_SQL = NORMALIZED_EVENTS_SQL + "SELECT * FROM normalized_events"
+
+CALENDAR_FEATURES_SQL = NORMALIZED_EVENTS_SQL + """
+SELECT "timestamp", event_time, user_id, ip, status_code,
+  CAST(hour(timezone('UTC', event_time)) AS INT) AS hour_of_day,
+  CAST(dayofweek(timezone('UTC', event_time)) + 1 AS INT) AS day_of_week,
+  CASE WHEN dayofweek(timezone('UTC', event_time)) IN (0, 6) THEN 1.0 ELSE 0.0 END AS is_weekend,
+  CASE WHEN status_code >= 500 THEN 1.0 ELSE 0.0 END AS is_server_error
+FROM normalized_events
+"""
+
+
+def _window_sql(minutes: int, value: str, name: str) -> str:
+    width = minutes * 60000000
+    return NORMALIZED_EVENTS_SQL + f"""
+SELECT ip, timezone('UTC', make_timestamp(__ws)) AS window_start,
+  timezone('UTC', make_timestamp(__ws + {width})) AS window_end, {value} AS {name}
+FROM (SELECT *, CAST(floor(epoch_us(event_time) / {width}) AS BIGINT) * {width} AS __ws
+      FROM normalized_events WHERE ip IS NOT NULL)
+GROUP BY ip, __ws
+"""
+
+
+REQUESTS_PER_MINUTE_SQL = _window_sql(1, "count(*)", "requests")
+ERROR_RATE_5MIN_SQL = _window_sql(5, "avg(CASE WHEN status_code >= 500 THEN 1.0 ELSE 0.0 END)", "error_rate")
+AVG_LATENCY_15MIN_SQL = _window_sql(15, "avg(response_time_ms)", "avg_latency")
+
+# Engineered features: each event joined to its three per-address window aggregates.
+ENGINEERED_FEATURES_SQL = NORMALIZED_EVENTS_SQL + """
+, __keyed AS (
+  SELECT *, CAST(floor(epoch_us(event_time) / 60000000) AS BIGINT) AS __m1,
+    CAST(floor(epoch_us(event_time) / 300000000) AS BIGINT) AS __m5,
+    CAST(floor(epoch_us(event_time) / 900000000) AS BIGINT) AS __m15
+  FROM normalized_events
+), __w1 AS (SELECT ip, __m1, count(*) AS n FROM __keyed WHERE ip IS NOT NULL GROUP BY ALL),
+__w5 AS (SELECT ip, __m5, avg(CASE WHEN status_code >= 500 THEN 1.0 ELSE 0.0 END) AS e
+         FROM __keyed WHERE ip IS NOT NULL GROUP BY ALL),
+__w15 AS (SELECT ip, __m15, avg(response_time_ms) AS l FROM __keyed WHERE ip IS NOT NULL GROUP BY ALL),
+engineered_features AS (
+  SELECT k."timestamp", k.event_time, k.http_method, k.endpoint, k.status_code, k.response_time_ms, k.user_id,
+    k.ip, k.is_bot,
+    CAST(hour(timezone('UTC', k.event_time)) AS INT) AS hour_of_day,
+    CAST(dayofweek(timezone('UTC', k.event_time)) + 1 AS INT) AS day_of_week,
+    CASE WHEN dayofweek(timezone('UTC', k.event_time)) IN (0, 6) THEN 1.0 ELSE 0.0 END AS is_weekend,
+    CASE WHEN k.status_code >= 500 THEN 1.0 ELSE 0.0 END AS is_server_error,
+    CAST(coalesce(w1.n, 0) AS BIGINT) AS req_per_minute_per_ip,
+    coalesce(w5.e, 0.0) AS error_rate_5min,
+    coalesce(w15.l, 0.0) AS avg_latency_15min
+  FROM __keyed k
+  LEFT JOIN __w1 w1 ON k.ip = w1.ip AND k.__m1 = w1.__m1
+  LEFT JOIN __w5 w5 ON k.ip = w5.ip AND k.__m5 = w5.__m5
+  LEFT JOIN __w15 w15 ON k.ip = w15.ip AND k.__m15 = w15.__m15
+)
+"""
+
+ENGINEER_FEATURES_SQL = ENGINEERED_FEATURES_SQL + "SELECT * FROM engineered_features"
+
+ANOMALOUS_REQUESTS_SQL = ENGINEERED_FEATURES_SQL + """
+SELECT "timestamp", event_time, user_id, ip, endpoint, status_code, response_time_ms, req_per_minute_per_ip,
+  error_rate_5min, avg_latency_15min, __score AS anomaly_score
+FROM (SELECT *, least(1.0, (req_per_minute_per_ip / 50.0 + 1.5 * error_rate_5min + avg_latency_15min / 3000.0)
+                      / 3.5) AS __score FROM engineered_features)
+WHERE __score > 0.8
+"""
+
+RAW_EVENTS_SQL = "SELECT * FROM raw_events"
+
+GEO_ENRICHED_SQL = r"""
+SELECT r."timestamp", r.user_id, r.ip, r.__n AS ip_number, g.country
+FROM (SELECT *, CASE WHEN regexp_full_match(ip,
+        '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}')
+      THEN CAST(split_part(ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip, '.', 2) AS BIGINT) * 65536
+           + CAST(split_part(ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip, '.', 4) AS BIGINT) END AS __n
+      FROM raw_events) r
+LEFT JOIN geo_ranges g ON r.__n BETWEEN g.ip_start AND g.ip_end
+"""
+
+COUNTRY_TRAFFIC_HOURLY_SQL = NORMALIZED_EVENTS_SQL + r"""
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', e.event_time))) AS hour_start, g.country,
+  count(*) AS requests, count(*) FILTER (WHERE e.is_vpn) AS vpn_requests,
+  count(*) FILTER (WHERE e.status_code >= 500) AS server_errors, count(DISTINCT e.user_id) AS users
+FROM (SELECT *, CASE WHEN regexp_full_match(ip,
+        '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])(\.(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])){3}')
+      THEN CAST(split_part(ip, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(ip, '.', 2) AS BIGINT) * 65536
+           + CAST(split_part(ip, '.', 3) AS BIGINT) * 256 + CAST(split_part(ip, '.', 4) AS BIGINT) END AS __n
+      FROM normalized_events) e
+LEFT JOIN geo_ranges g ON e.__n BETWEEN g.ip_start AND g.ip_end
+GROUP BY ALL
+"""
+
+TOP_TALKERS_HOURLY_SQL = NORMALIZED_EVENTS_SQL + """
+, __per_ip AS (
+  SELECT date_trunc('hour', timezone('UTC', event_time)) AS __h, ip, count(*) AS requests
+  FROM normalized_events WHERE ip IS NOT NULL GROUP BY ALL
+)
+SELECT timezone('UTC', __h) AS hour_start, CAST(rank AS INT) AS rank, ip, requests, share FROM (
+  SELECT __h, ip, requests, row_number() OVER (PARTITION BY __h ORDER BY requests DESC, ip ASC) AS rank,
+    requests / sum(requests) OVER (PARTITION BY __h) AS share
+  FROM __per_ip)
+WHERE rank <= 10
+"""
+
+NORMALIZED_REQUESTS_SQL = """
+WITH h AS (
+  SELECT *,
+    list_filter(map_entries(headers), lambda e: lower(e.key) = 'x-forwarded-for')[1].value AS __xff,
+    list_filter(map_entries(headers), lambda e: lower(e.key) = 'x-session-id')[1].value AS __sid,
+    list_filter(map_entries(headers), lambda e: lower(e.key) = 'x-user-id')[1].value AS __uid,
+    list_filter(map_entries(headers), lambda e: lower(e.key) = 'user-agent')[1].value AS __ua,
+    CASE WHEN cookies IS NULL THEN NULL ELSE cookies['session_id'] END AS __cookie
+  FROM http_requests
+)
+SELECT request_id,
+  strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00' AS "timestamp",
+  method, path AS endpoint, CAST(coalesce(status, 500) AS INT) AS status_code,
+  round_even(elapsed_ms, 2) AS response_time_ms,
+  coalesce(__uid, 'usr_guest001') AS user_id,
+  CASE WHEN __xff IS NOT NULL AND __xff <> '' THEN trim(split_part(__xff, ',', 1), E' \\t\\n\\r\\f\\x0B')
+       ELSE coalesce(peer, 'unknown') END AS ip,
+  CASE WHEN __cookie IS NOT NULL AND __cookie <> '' THEN __cookie
+       WHEN __sid IS NOT NULL AND __sid <> '' THEN __sid ELSE 'anonymous-session' END AS session_id,
+  coalesce(__ua, 'unknown') AS user_agent
+FROM h
+"""

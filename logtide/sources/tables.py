@@ -55,24 +55,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def _stream_reader(spark: SparkSession, schema: T.StructType, max_files_per_trigger: int | None,
+                   file_glob: str | None):
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader
+
+
 def read_raw_events(spark: SparkSession, path: str, stream: bool = False,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """Read a landed raw table (a file or a ``year=/month=/day=/hour=`` tree) with its fixed schema.
 
     Giving the schema keeps partition values such as ``hour=01`` as the text '01'
     instead of letting partition inference turn them into integers.
     """
     if stream:
-        reader = spark.readStream.schema(RAW_TABLE_SCHEMA)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(path)
+        return _stream_reader(spark, RAW_TABLE_SCHEMA, max_files_per_trigger, file_glob).parquet(path)
     return spark.read.schema(RAW_TABLE_SCHEMA).parquet(path)
 
 
-def read_log_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow a folder (or file) of collector log-line Parquet files as a stream."""
-    reader = spark.readStream.schema(LOG_LINE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+def read_log_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                          file_glob: str | None = None) -> DataFrame:
+    """Follow a folder of collector log-line Parquet files (those matching ``file_glob``) as a stream."""
+    return _stream_reader(spark, LOG_LINE_SCHEMA, max_files_per_trigger, file_glob).parquet(path)
