@@ -144,3 +144,23 @@ def land_raw_partitioned(spark: SparkSession, data_dir: str, out_dir: str | None
         sinks.write_hour_partitioned(events, path, time_col="received_at", batch_id=0)
     table = sinks.read_hour_partitioned(spark, path)
     return table.select("line_id", *syslog.PAYLOAD_FIELDS, "year", "month", "day", "hour")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the framing jobs above.
+
+# RFC 5424 frames of the webapp program: host and the message after the nil SD field.
+PROGRAM_LINES_SQL = r"""
+SELECT line_id, received_at,
+  regexp_extract(line, '(?s)^<[0-9]{1,3}>1 [^ ]+ ([^ ]+) webapp [^ ]+ [^ ]+ - (.*)$', 1) AS host,
+  regexp_extract(line, '(?s)^<[0-9]{1,3}>1 [^ ]+ ([^ ]+) webapp [^ ]+ [^ ]+ - (.*)$', 2) AS msg
+FROM log_lines
+WHERE regexp_matches(line, '(?s)^<[0-9]{1,3}>1 [^ ]+ [^ ]+ webapp [^ ]+ [^ ]+ - ')
+"""
+
+# The payload: first '{' of the message through a final '}' (before at most one final newline).
+PAYLOADS_SQL = """
+WITH p AS (""" + PROGRAM_LINES_SQL + """),
+b AS (SELECT line_id, received_at, CASE WHEN ends_with(msg, chr(10)) THEN msg[:-2] ELSE msg END AS body FROM p)
+SELECT line_id, received_at, body[instr(body, '{'):] AS payload
+FROM b WHERE ends_with(body, '}') AND instr(body, '{') > 0
+"""

@@ -192,3 +192,218 @@ def latest_review_per_alert(spark: SparkSession, data_dir: str, out_dir: str | N
     return merge_latest(current, path, key="alert_id",
                         order=[F.col("reviewed_at"), F.col("reviewer"),
                                F.when(F.col("confirmed"), 2).when(~F.col("confirmed"), 1).otherwise(0)])
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the jobs above, at their
+# default parameters: as_of is the newest modification time in the listing (newest observation or
+# review for the SLO and review checks) and nothing has been seen before.
+
+_AS_OF = "(SELECT max(modified_at) FROM object_listing)"
+
+RAW_FILES_LISTED_SQL = f"""
+SELECT key, dataset, modified_at, size, records FROM object_listing
+WHERE dataset = 'raw' AND modified_at <= {_AS_OF}
+"""
+
+UNSEEN_RAW_FILES_SQL = RAW_FILES_LISTED_SQL
+
+SEEN_RAW_KEYS_SQL = f"""
+SELECT key FROM (SELECT DISTINCT key FROM object_listing WHERE dataset = 'raw' AND modified_at <= {_AS_OF})
+ORDER BY encode(key) DESC LIMIT 5000
+"""
+
+INGESTION_HEALTH_SQL = f"""
+SELECT count(*) AS new_files, CAST(count(*) AS DOUBLE) AS value,
+  CASE WHEN count(*) >= 10 THEN 'healthy' ELSE 'critical' END AS severity
+FROM object_listing
+WHERE dataset = 'raw' AND modified_at <= {_AS_OF} AND modified_at >= {_AS_OF} - INTERVAL 5 MINUTE
+"""
+
+_HOUR_PREFIX = "strftime(date_trunc('hour', timezone('UTC', {t})), 'year=%Y/month=%m/day=%d/hour=%H/')"
+
+PARTITION_FRESHNESS_SQL = f"""
+WITH f AS (
+  SELECT * FROM object_listing
+  WHERE dataset = 'enriched' AND modified_at <= {_AS_OF}
+    AND starts_with(CASE WHEN starts_with(key, 'enriched/') THEN key[10:] ELSE key END,
+                    {_HOUR_PREFIX.format(t=_AS_OF)}))
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', {_AS_OF}))) AS hour_start, count(*) AS files,
+  coalesce(bool_or(modified_at <= timezone('UTC', date_trunc('hour', timezone('UTC', {_AS_OF})))
+                   + INTERVAL 15 MINUTE), false) AS fresh,
+  CASE WHEN coalesce(bool_or(modified_at <= timezone('UTC', date_trunc('hour', timezone('UTC', {_AS_OF})))
+                   + INTERVAL 15 MINUTE), false) THEN 1.0 ELSE 0.0 END AS value,
+  CASE WHEN coalesce(bool_or(modified_at <= timezone('UTC', date_trunc('hour', timezone('UTC', {_AS_OF})))
+                   + INTERVAL 15 MINUTE), false) THEN 'healthy' ELSE 'degraded' END AS severity
+FROM f
+"""
+
+CONTRACT_COMPLIANCE_SQL = f"""
+WITH w AS (
+  SELECT CAST(count(*) FILTER (WHERE dataset = 'raw') AS BIGINT) AS raw_weight,
+    CAST(count(*) FILTER (WHERE dataset = 'quarantine') AS BIGINT) AS quarantine_weight
+  FROM object_listing WHERE modified_at >= {_AS_OF} - INTERVAL 60 MINUTE AND modified_at <= {_AS_OF})
+SELECT raw_weight, quarantine_weight,
+  1.0 - quarantine_weight / greatest(raw_weight + quarantine_weight, 1) AS compliance,
+  CASE WHEN 1.0 - quarantine_weight / greatest(raw_weight + quarantine_weight, 1) >= 0.99 THEN 'healthy'
+       ELSE 'critical' END AS severity
+FROM w
+"""
+
+BATCH_LATENCY_SQL = f"""
+WITH m AS (
+  SELECT max(modified_at) FILTER (WHERE dataset = 'raw') AS r, max(modified_at) FILTER (WHERE dataset = 'enriched') AS e
+  FROM object_listing WHERE modified_at >= {_AS_OF} - INTERVAL 180 MINUTE AND modified_at <= {_AS_OF})
+SELECT (epoch_us(e) - epoch_us(r)) / 1e6 AS latency_seconds, (epoch_us(e) - epoch_us(r)) < 0 AS backlog,
+  CASE WHEN e IS NULL OR r IS NULL THEN 'degraded' WHEN (epoch_us(e) - epoch_us(r)) / 1e6 <= 180 THEN 'healthy'
+       ELSE 'critical' END AS severity
+FROM m
+"""
+
+QUALITY_REPORT_PRESENCE_SQL = f"""
+SELECT count(*) AS reports, CAST(count(*) AS DOUBLE) AS value,
+  CASE WHEN count(*) > 0 THEN 'healthy' ELSE 'degraded' END AS severity
+FROM object_listing
+WHERE dataset = 'quality' AND modified_at >= {_AS_OF} - INTERVAL 60 MINUTE AND modified_at <= {_AS_OF}
+"""
+
+COST_SENTINEL_SQL = f"""
+WITH f AS (
+  SELECT * FROM object_listing
+  WHERE dataset = 'raw' AND modified_at <= {_AS_OF}
+    AND starts_with(CASE WHEN starts_with(key, 'raw/') THEN key[5:] ELSE key END, {_HOUR_PREFIX.format(t=_AS_OF)}))
+SELECT count(*) AS files, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+  coalesce(sum(size), 0) / 1048576.0 AS megabytes,
+  CASE WHEN coalesce(sum(size), 0) > 524288000 THEN 'critical' ELSE 'healthy' END AS severity
+FROM f
+"""
+
+LATEST_MODEL_VERSIONS_SQL = """
+WITH v AS (
+  SELECT DISTINCT try_cast(substr(regexp_extract(key, '^models/([^/]*)', 1), 2) AS INT) AS version
+  FROM object_listing
+  WHERE dataset = 'models' AND regexp_full_match(regexp_extract(key, '^models/([^/]*)', 1), 'v[0-9]+'))
+SELECT CAST(row_number() OVER (ORDER BY version DESC) AS INT) AS rank, version
+FROM v WHERE version IS NOT NULL ORDER BY version DESC LIMIT 2
+"""
+
+MODEL_DECAY_SQL = """
+WITH v AS (""" + LATEST_MODEL_VERSIONS_SQL + """),
+pair AS (SELECT max(version) FILTER (WHERE rank = 2) AS previous_version,
+                max(version) FILTER (WHERE rank = 1) AS latest_version FROM v),
+b AS (SELECT model_version, CAST(least(floor(10 * least(greatest(anomaly_score, 0.0), 1.0)), 9) AS INT) AS bin
+      FROM scored_events WHERE anomaly_score IS NOT NULL),
+n AS (SELECT model_version, count(*) AS total FROM b GROUP BY ALL),
+h AS (SELECT p.model_version, g.bin,
+        CASE WHEN coalesce(n.total, 0) > 0 THEN count(b.bin) / n.total ELSE 0.0 END AS share
+      FROM (SELECT previous_version AS model_version FROM pair UNION SELECT latest_version FROM pair) p
+      CROSS JOIN range(10) g(bin)
+      LEFT JOIN b ON b.model_version = p.model_version AND b.bin = g.bin
+      LEFT JOIN n ON n.model_version = p.model_version
+      GROUP BY p.model_version, g.bin, n.total),
+d AS (
+  SELECT sum(CASE WHEN a.share > 0 THEN a.share * ln(a.share / ((a.share + c.share) / 2)) ELSE 0 END
+           + CASE WHEN c.share > 0 THEN c.share * ln(c.share / ((a.share + c.share) / 2)) ELSE 0 END) AS t,
+    sum(a.share) AS sa, sum(c.share) AS sc
+  FROM pair JOIN h a ON a.model_version = pair.previous_version JOIN h c ON c.model_version = pair.latest_version
+   AND a.bin = c.bin)
+SELECT previous_version, latest_version,
+  CASE WHEN previous_version IS NOT NULL AND latest_version IS NOT NULL AND sa > 0 AND sc > 0
+       THEN sqrt(greatest(t / 2, 0)) END AS js_distance,
+  CASE WHEN previous_version IS NULL OR latest_version IS NULL OR coalesce(sa, 0) = 0 OR coalesce(sc, 0) = 0
+       THEN 'degraded' WHEN sqrt(greatest(t / 2, 0)) > 0.15 THEN 'critical' ELSE 'healthy' END AS severity
+FROM pair, d
+"""
+
+SCHEMA_DRIFT_SQL = f"""
+WITH files AS (SELECT key FROM object_listing
+               WHERE dataset = 'raw' AND ends_with(key, '.parquet') AND modified_at <= {_AS_OF}),
+cols AS (SELECT DISTINCT c.key, c.column_name, c.type_name FROM file_columns c SEMI JOIN files f ON c.key = f.key),
+base(column_name, type_name) AS (VALUES ('timestamp', 'string'), ('method', 'string'), ('endpoint', 'string'),
+  ('status_code', 'int32'), ('response_time_ms', 'double'), ('user_id', 'string'), ('ip', 'string'),
+  ('session_id', 'string'), ('user_agent', 'string'), ('country', 'string'), ('is_vpn', 'bool'),
+  ('pipeline_version', 'string'), ('processed_at', 'string'), ('lane', 'string'), ('is_bot', 'int32')),
+k AS (SELECT DISTINCT key FROM cols),
+added AS (SELECT c.key, list_sort(list(c.column_name)) AS l FROM cols c ANTI JOIN base b ON c.column_name = b.column_name
+          GROUP BY c.key),
+missing AS (SELECT k.key, list_sort(list(b.column_name)) AS l FROM k CROSS JOIN base b
+            ANTI JOIN cols c ON c.key = k.key AND c.column_name = b.column_name GROUP BY k.key),
+retyped AS (SELECT c.key, list_sort(list(DISTINCT c.column_name)) AS l FROM cols c JOIN base b
+            ON c.column_name = b.column_name AND c.type_name <> b.type_name GROUP BY c.key)
+SELECT k.key, coalesce(added.l, []) AS added, coalesce(missing.l, []) AS missing, coalesce(retyped.l, []) AS retyped,
+  len(coalesce(added.l, [])) > 0 OR len(coalesce(missing.l, [])) > 0 AS drifted
+FROM k LEFT JOIN added USING (key) LEFT JOIN missing USING (key) LEFT JOIN retyped USING (key)
+"""
+
+HEALTH_BACKFILL_HOURLY_SQL = r"""
+WITH span AS (SELECT date_trunc('hour', timezone('UTC', min(modified_at))) AS lo,
+                     date_trunc('hour', timezone('UTC', max(modified_at))) AS hi FROM object_listing),
+hours AS (SELECT unnest(range(lo, hi + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS h FROM span),
+parsed AS (
+  SELECT *, timezone('UTC', modified_at) AS m,
+    CASE WHEN regexp_matches(CASE WHEN starts_with(key, dataset || '/') THEN key[length(dataset) + 2:] ELSE key END,
+                             '^year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/hour=[0-9]{2}/')
+         THEN try_strptime(regexp_extract(CASE WHEN starts_with(key, dataset || '/') THEN key[length(dataset) + 2:]
+                                                ELSE key END,
+                           '^year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/', 0),
+                           'year=%Y/month=%m/day=%d/hour=%H/') END AS ph
+  FROM object_listing),
+fresh AS (SELECT ph AS h, bool_or(m <= ph + INTERVAL 15 MINUTE) AS fresh FROM parsed
+          WHERE dataset = 'enriched' AND ph IS NOT NULL AND m < ph + INTERVAL 1 HOUR GROUP BY ph),
+bytes AS (SELECT ph AS h, sum(size) AS raw_bytes FROM parsed
+          WHERE dataset = 'raw' AND ph IS NOT NULL AND m < ph + INTERVAL 1 HOUR GROUP BY ph),
+win AS (SELECT h.h, count(*) FILTER (WHERE p.dataset = 'raw') AS r, count(*) FILTER (WHERE p.dataset = 'quarantine') AS q,
+          count(*) FILTER (WHERE p.dataset = 'quality') AS reports
+        FROM hours h JOIN parsed p ON p.m >= h.h - INTERVAL 1 MICROSECOND AND p.m < h.h + INTERVAL 1 HOUR
+        GROUP BY h.h)
+SELECT timezone('UTC', hours.h) AS hour_start, coalesce(fresh.fresh, false) AS fresh,
+  1.0 - coalesce(win.q, 0) / greatest(coalesce(win.r, 0) + coalesce(win.q, 0), 1) AS compliance,
+  CASE WHEN 1.0 - coalesce(win.q, 0) / greatest(coalesce(win.r, 0) + coalesce(win.q, 0), 1) >= 0.99 THEN 'healthy'
+       ELSE 'critical' END AS compliance_severity,
+  CAST(coalesce(win.reports, 0) AS BIGINT) AS reports, CAST(coalesce(bytes.raw_bytes, 0) AS BIGINT) AS raw_bytes
+FROM hours LEFT JOIN fresh ON fresh.h = hours.h LEFT JOIN bytes ON bytes.h = hours.h LEFT JOIN win ON win.h = hours.h
+"""
+
+_OBS_AS_OF = "(SELECT max(ts) FROM slo_observations)"
+
+SLO_ERROR_BUDGET_SQL = f"""
+SELECT o.slo_name, t.target, count(*) AS observations, count(*) FILTER (WHERE o.success) / count(*) AS success_ratio,
+  100 * greatest(0, count(*) FILTER (WHERE o.success) / count(*) - (100 - t.target) / 100) AS budget_remaining
+FROM slo_observations o JOIN slo_targets t ON o.slo_name = t.slo_name
+WHERE o.ts >= {_OBS_AS_OF} - INTERVAL 7 DAY AND o.ts <= {_OBS_AS_OF}
+GROUP BY o.slo_name, t.target
+"""
+
+SLO_BURN_RATES_SQL = f"""
+WITH r AS (SELECT o.* FROM slo_observations o JOIN slo_targets t ON o.slo_name = t.slo_name
+           WHERE o.ts >= {_OBS_AS_OF} - INTERVAL 7 DAY AND o.ts <= {_OBS_AS_OF}),
+b AS (SELECT slo_name,
+  coalesce(count(*) FILTER (WHERE ts >= {_OBS_AS_OF} - INTERVAL 1 HOUR AND NOT success)
+    / nullif(count(*) FILTER (WHERE ts >= {_OBS_AS_OF} - INTERVAL 1 HOUR), 0), 0.0) AS fast_burn,
+  coalesce(count(*) FILTER (WHERE ts >= {_OBS_AS_OF} - INTERVAL 6 HOUR AND NOT success)
+    / nullif(count(*) FILTER (WHERE ts >= {_OBS_AS_OF} - INTERVAL 6 HOUR), 0), 0.0) AS slow_burn
+  FROM r GROUP BY slo_name)
+SELECT slo_name, fast_burn, slow_burn,
+  CASE WHEN fast_burn > 0.2 THEN 'critical' WHEN slow_burn > 0.05 THEN 'degraded' ELSE 'healthy' END AS severity
+FROM b
+"""
+
+ANOMALY_PRECISION_SQL = """
+WITH d AS (SELECT * FROM alert_reviews
+           WHERE reviewed_at <= (SELECT max(reviewed_at) FROM alert_reviews) AND confirmed IS NOT NULL),
+last AS (SELECT alert_id, max(reviewed_at) AS t FROM d GROUP BY alert_id),
+verdict AS (SELECT d.alert_id, bool_and(d.confirmed) AS ok FROM d JOIN last ON d.alert_id = last.alert_id
+            AND d.reviewed_at = last.t GROUP BY d.alert_id),
+a AS (SELECT count(*) AS alerts, count(*) FILTER (WHERE ok) AS confirmed FROM verdict)
+SELECT alerts, confirmed, CASE WHEN alerts > 0 THEN confirmed / alerts END AS precision,
+  CASE WHEN alerts = 0 THEN 'degraded' WHEN confirmed / alerts >= 0.6 THEN 'healthy' ELSE 'critical' END AS severity
+FROM a
+"""
+
+LATEST_REVIEW_PER_ALERT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM alert_reviews),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY reviewed_at DESC, reviewer DESC,
+             CASE WHEN confirmed THEN 2 WHEN NOT confirmed THEN 1 ELSE 0 END DESC) AS rn,
+           count(*) OVER (PARTITION BY alert_id) AS reviews FROM r)
+SELECT alert_id, alerted_at, reviewed_at, reviewer, model_version, anomaly_score, confirmed, reviews
+FROM ranked WHERE rn = 1
+"""
