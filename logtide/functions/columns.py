@@ -30,26 +30,32 @@ _POS_INF = float("inf")
 def iso_event_time(text: Column) -> Column:
     """Parse contract ISO text into a UTC timestamp; null when the text is not a real instant.
 
-    Text without an offset is taken as UTC. Offsets up to +-23:59 are honoured.
+    One shape check, then fixed-position pieces are reassembled into
+    ``yyyy-MM-dd HH:mm:ss.SSSSSS`` and parsed strictly (so 2026-02-30 or hour
+    24 give null). Text without an offset is UTC; offsets up to +-23:59 apply.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ISO_EVENT_TIME_PATTERN, i)
-
     shaped = text.rlike(ISO_EVENT_TIME_PATTERN)
-    hh = F.coalesce(F.nullif(part(4), F.lit("")), F.lit("0")).try_cast("int")
-    mi = F.coalesce(F.nullif(part(5), F.lit("")), F.lit("0")).try_cast("int")
-    ss = F.coalesce(F.nullif(part(6), F.lit("")), F.lit("0")).try_cast("int")
-    frac = F.rpad(F.coalesce(part(7), F.lit("")), 6, "0").try_cast("int")
-    seconds = (ss.cast("decimal(16,6)") + frac.cast("decimal(16,6)") / F.lit(1000000)).cast("decimal(16,6)")
-    local = F.try_make_timestamp(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-                                 hh, mi, seconds, F.lit("UTC"))
-    sign = F.when(part(9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    oh = F.coalesce(F.nullif(part(10), F.lit("")).try_cast("int"), F.lit(0))
-    om = F.coalesce(F.nullif(part(11), F.lit("")).try_cast("int"), F.lit(0))
-    offset_ok = (oh <= 23) & (om <= 59)
-    valid = shaped & (part(1).try_cast("int") >= 1) & (hh <= 23) & (mi <= 59) & (ss <= 59) & offset_ok
-    micros = F.unix_micros(local) - sign.try_cast("long") * (oh.try_cast("long") * 3600 + om.try_cast("long") * 60) * 1000000
-    return F.when(valid & local.isNotNull(), F.timestamp_micros(micros))
+    n = F.length(text)
+    has_z = F.endswith(text, F.lit("Z"))
+    has_offset = (n > 16) & F.substring(text, -6, 1).isin("+", "-") & (F.substring(text, -3, 1) == ":")
+    body_len = F.when(has_z, n - 1).when(has_offset, n - 6).otherwise(n)
+    body = F.substring(text, F.lit(1), body_len)
+    hhmm = F.when(body_len > 10, F.substring(body, 12, 5)).otherwise(F.lit("00:00"))
+    ss = F.when(body_len >= 19, F.substring(body, 18, 2)).otherwise(F.lit("00"))
+    frac = F.when(body_len > 20, F.rpad(F.substring(body, F.lit(21), body_len - 20), 6, "0")) \
+        .otherwise(F.lit("000000"))
+    canonical = F.concat(F.substring(body, 1, 10), F.lit(" "), hhmm, F.lit(":"), ss, F.lit("."), frac)
+    local = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    offset_text = F.substring(text, -6, 6)
+    sign = F.when(F.substring(offset_text, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_minutes = F.when(
+        has_offset,
+        sign * (F.substring(offset_text, 2, 2).try_cast("int") * 60 + F.substring(offset_text, 5, 2).try_cast("int")))
+    offset_ok = ~has_offset | ((F.substring(offset_text, 2, 2).try_cast("int") <= 23)
+                               & (F.substring(offset_text, 5, 2).try_cast("int") <= 59))
+    valid = shaped & (F.substring(text, 1, 4) != F.lit("0000")) & offset_ok & local.isNotNull()
+    micros = F.unix_micros(local) - F.coalesce(offset_minutes, F.lit(0)).try_cast("long") * 60000000
+    return F.when(valid, F.timestamp_micros(micros))
 
 
 def decimal_text_to_double(text: Column) -> Column:

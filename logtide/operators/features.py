@@ -11,7 +11,7 @@ much smaller per-minute table, so the large event side shuffles only once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.columns import iso_event_time
@@ -113,8 +113,15 @@ def avg_latency_15min(normalized: DataFrame) -> DataFrame:
 
 
 def window_feature_table(events: DataFrame) -> DataFrame:
-    """Per (ip, minute): requests in the minute, error share of its 5-minute window and
-    mean latency of its 15-minute window. Built from partial aggregates only."""
+    """Per (ip, minute): requests in the minute, error share of its 5-minute window and mean
+    latency of its 15-minute window.
+
+    Events are reduced once to per-minute partial sums (map-side combined, so a
+    hot address costs one row per task and minute). The 5- and 15-minute totals
+    are window sums over those per-minute rows, partitioned by (ip, 15-minute
+    window) and (ip, 15-minute window, 5-minute window): one shuffle of the
+    small table, and no group holds more than fifteen rows.
+    """
     keyed = (events.where(F.col("ip").isNotNull())
              .select("ip",
                      window_start(F.col("event_time"), 1).alias("__m1"),
@@ -129,12 +136,12 @@ def window_feature_table(events: DataFrame) -> DataFrame:
         "__m5": window_start(F.col("__m1"), 5),
         "__m15": window_start(F.col("__m1"), 15),
     })
-    five = per_minute.groupBy("ip", "__m5").agg(
-        (F.sum("__err_sum") / F.sum("req_per_minute_per_ip")).alias("error_rate_5min"))
-    fifteen = per_minute.groupBy("ip", "__m15").agg(
-        F.try_divide(F.sum("__lat_sum"), F.sum("__lat_n")).alias("avg_latency_15min"))
-    return (per_minute.join(five, ["ip", "__m5"]).join(fifteen, ["ip", "__m15"])
-            .select("ip", "__m1", "req_per_minute_per_ip", "error_rate_5min", "avg_latency_15min"))
+    w15 = Window.partitionBy("ip", "__m15")
+    w5 = Window.partitionBy("ip", "__m15", "__m5")
+    return per_minute.select(
+        "ip", "__m1", "req_per_minute_per_ip",
+        (F.sum("__err_sum").over(w5) / F.sum("req_per_minute_per_ip").over(w5)).alias("error_rate_5min"),
+        F.try_divide(F.sum("__lat_sum").over(w15), F.sum("__lat_n").over(w15)).alias("avg_latency_15min"))
 
 
 def attach_window_features(events: DataFrame) -> DataFrame:
