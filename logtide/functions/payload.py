@@ -122,9 +122,14 @@ def _parse_payload_batch(payloads: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=PARSED_TYPE.fieldNames())
 
 
+# Marked non-deterministic only so the optimizer never copies the call into pushed-down
+# filters: each payload is parsed exactly once.
+_parse_once = _parse_payload_batch.asNondeterministic()
+
+
 def parse_payload_struct(payload: Column) -> Column:
     """Struct of ``malformed``, the nine field texts and ``key_mask`` (bit i: field i present)."""
-    return _parse_payload_batch(payload)
+    return _parse_once(payload)
 
 
 def present_keys_from_mask(mask: Column) -> Column:

@@ -18,19 +18,20 @@ def country_traffic_hourly(events: DataFrame) -> DataFrame:
 def top_talkers_hourly(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` busiest addresses of each hour and their share of the hour's requests.
 
-    Counts are aggregated per (hour, address) first; the ranking window then runs
-    over those counts, never over raw events.
+    Counts are aggregated per (hour, address) first. The ranking is a bare
+    ``row_number() <= k``, which Spark limits per task before the shuffle, so a
+    busy hour ships at most ``k`` rows per task; hour totals come from a grouped
+    aggregate joined back on the hour.
     """
     per_ip = (events.where(F.col("ip").isNotNull())
               .groupBy(F.date_trunc("hour", "event_time").alias("hour_start"), "ip")
               .agg(F.count(F.lit(1)).alias("requests")))
-    hour = Window.partitionBy("hour_start")
-    ranked = per_ip.select(
-        "hour_start", "ip", "requests",
-        F.row_number().over(hour.orderBy(F.col("requests").desc(), F.col("ip").asc())).alias("rank"),
-        (F.col("requests") / F.sum("requests").over(hour)).alias("share"))
-    return ranked.where(F.col("rank") <= k).select(
-        "hour_start", F.col("rank").cast("int").alias("rank"), "ip", "requests", "share")
+    totals = per_ip.groupBy("hour_start").agg(F.sum("requests").alias("__total"))
+    rank = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.col("requests").desc(), F.col("ip").asc()))
+    top = per_ip.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top.join(totals, "hour_start").select(
+        "hour_start", F.col("rank").cast("int").alias("rank"), "ip", "requests",
+        (F.col("requests") / F.col("__total")).alias("share"))
 
 
 def lane_counts_hourly(routed: DataFrame) -> DataFrame:

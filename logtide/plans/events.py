@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import enrich, features, scoring, traffic
 from logtide.operators.quality import quality_expectations
-from logtide.session import work_dir
+from logtide.session import spread, work_dir
 from logtide.sources import sinks
 from logtide.sources.tables import read_raw_events as read_raw_table
 from logtide.sources.tables import read_table, table_path
@@ -19,6 +19,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_table(spark, table_path(data_dir, "raw_events"))
 
 
+def _raw_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(_raw(spark, data_dir))
+
+
 def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with its fixed schema and text partition values."""
     return _raw(spark, data_dir)
@@ -129,7 +133,7 @@ def heuristic_scoring_batch(spark: SparkSession, data_dir: str, out_dir: str | N
     Returns the enriched table as written and read back.
     """
     out = out_dir or work_dir(spark, "heuristic_scoring_batch", uuid.uuid4().hex[:12])
-    score_batch(_raw(spark, data_dir), out, batch_id=0)
+    score_batch(_raw_spread(spark, data_dir), out, batch_id=0)
     enriched = spark.read.parquet(f"{out}/enriched")
     return enriched.select(*features.FEATURE_COLUMNS, "anomaly_score", "anomaly_mode", "is_alert")
 

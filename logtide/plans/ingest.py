@@ -15,7 +15,7 @@ from logtide.operators import enrich, syslog
 from logtide.operators.dedup import deduplicate_events as dedup_events
 from logtide.operators.traffic import lane_counts_hourly as lane_counts
 from logtide.plans.flow import ingest_flow
-from logtide.session import work_dir
+from logtide.session import spread, work_dir
 from logtide.sources import sinks
 from logtide.sources.tables import read_table
 
@@ -23,7 +23,7 @@ PARSE_KEEP = ("line_id", "received_at")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_lines")
+    return spread(read_table(spark, data_dir, "log_lines"))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,3 +66,19 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+
+    A small input stored as one file is read by one task; spreading it before
+    per-row Python work or model fitting puts every core to use. Inputs that
+    already arrive in enough partitions are returned unchanged, so large jobs
+    never pay for an extra shuffle. Use it on frames read straight from files
+    or already persisted: inspecting the partitions of an adaptive plan with
+    shuffles would run that plan.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
