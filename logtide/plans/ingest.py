@@ -14,7 +14,7 @@ from logtide.operators import contract as contract_ops
 from logtide.operators import enrich, syslog
 from logtide.operators.dedup import deduplicate_events as dedup_events
 from logtide.operators.traffic import lane_counts_hourly as lane_counts
-from logtide.plans.flow import ingest_flow
+from logtide.plans.flow import contract_verdicts, ingest_flow, quarantine_rows
 from logtide.session import spread, work_dir
 from logtide.sources import sinks
 from logtide.sources.tables import read_table
@@ -108,9 +108,8 @@ def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Contract rejects with reason and violations, written partitioned by arrival hour and read back."""
     out = out_dir or work_dir(spark, "quarantine_rejects")
-    flow = ingest_flow(_lines(spark, data_dir), read_table(spark, data_dir, "geo_ranges"))
     path = f"{out}/quarantine"
-    sinks.write_hour_partitioned(flow.quarantine, path, fmt="json")
+    sinks.write_hour_partitioned(quarantine_rows(contract_verdicts(_lines(spark, data_dir))), path, fmt="json")
     return sinks.read_quarantine(spark, path)
 
 

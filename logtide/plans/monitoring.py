@@ -78,10 +78,21 @@ def ingestion_health(spark: SparkSession, data_dir: str, as_of=None, previous_ch
     return monitors.ingestion_health(listing, as_of, monitors.seen_keys_at(listing, "raw", previous))
 
 
-def partition_freshness(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Did the current hour's enriched partition get a file within 15 minutes?"""
+def _record(spark: SparkSession, observation: DataFrame, out_dir: str | None, job: str) -> None:
+    """Append a check's SLO observation to the observation table under ``out_dir``."""
+    path = f"{out_dir or work_dir(spark, job)}/slo_observations"
+    observation.write.mode("append").parquet(path)
+
+
+def partition_freshness(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Did the current hour's enriched partition get a file within 15 minutes? Records a
+    pipeline_freshness observation."""
     listing = _listing(spark, data_dir)
-    return monitors.partition_freshness(listing, _as_of(listing, as_of))
+    as_of = _as_of(listing, as_of)
+    check = monitors.partition_freshness(listing, as_of)
+    _record(spark, monitors.slo_observation(check, "pipeline_freshness", as_of, F.col("fresh")), out_dir,
+            "partition_freshness")
+    return check
 
 
 def schema_drift(spark: SparkSession, data_dir: str, as_of=None, previous_check=None) -> DataFrame:
@@ -91,16 +102,26 @@ def schema_drift(spark: SparkSession, data_dir: str, as_of=None, previous_check=
                                  previous_check)
 
 
-def contract_compliance(spark: SparkSession, data_dir: str, as_of=None, weighting: str = "files") -> DataFrame:
-    """Clean versus quarantined files over the last hour."""
+def contract_compliance(spark: SparkSession, data_dir: str, as_of=None, weighting: str = "files",
+                        out_dir: str | None = None) -> DataFrame:
+    """Clean versus quarantined files over the last hour. Records a contract_compliance observation."""
     listing = _listing(spark, data_dir)
-    return monitors.contract_compliance(listing, _as_of(listing, as_of), weighting)
+    as_of = _as_of(listing, as_of)
+    check = monitors.contract_compliance(listing, as_of, weighting)
+    _record(spark, monitors.slo_observation(check, "contract_compliance", as_of, F.col("severity") == "healthy"),
+            out_dir, "contract_compliance")
+    return check
 
 
-def batch_latency(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Lag between the newest raw and the newest enriched file."""
+def batch_latency(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Lag between the newest raw and the newest enriched file. Records a spark_batch_latency
+    observation unless degraded."""
     listing = _listing(spark, data_dir)
-    return monitors.batch_latency(listing, _as_of(listing, as_of))
+    as_of = _as_of(listing, as_of)
+    check = monitors.batch_latency(listing, as_of)
+    _record(spark, monitors.slo_observation(check, "spark_batch_latency", as_of, F.col("severity") == "healthy",
+                                            unless_degraded=True), out_dir, "batch_latency")
+    return check
 
 
 def quality_report_presence(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -177,11 +198,15 @@ def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "alert_reviews")
 
 
-def anomaly_precision(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Precision of anomaly alerts from analyst reviews."""
+def anomaly_precision(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Precision of anomaly alerts from analyst reviews. Records an ml_anomaly_precision
+    observation unless degraded."""
     r = _reviews(spark, data_dir)
     as_of = as_of if as_of is not None else latest_time(r, "reviewed_at")
-    return reviews.anomaly_precision(r, as_of)
+    check = reviews.anomaly_precision(r, as_of)
+    _record(spark, monitors.slo_observation(check, "ml_anomaly_precision", as_of, F.col("severity") == "healthy",
+                                            unless_degraded=True), out_dir, "anomaly_precision")
+    return check
 
 
 def latest_review_per_alert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -27,12 +27,24 @@ def _dynamic(writer):
     return writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
 
 
+def _range_spread(df: DataFrame, keys: list) -> DataFrame:
+    """Range-partition rows by ``keys`` so each task writes a contiguous slice.
+
+    Without it every task would write one file per partition value it holds
+    (tasks x hours small files); with it a task holds few partition values and
+    a busy value is still split across several tasks by the sampled ranges.
+    """
+    return df.repartitionByRange(*keys)
+
+
 def write_hour_partitioned(df: DataFrame, path: str, time_col: str | None = None, batch_id: int | None = None,
                            fmt: str = "parquet") -> None:
     """Write ``df`` under ``year=/month=/day=/hour=`` (from ``time_col`` when given) and ``batch_id=``."""
     out = df
     if time_col is not None:
-        out = out.withColumns(hour_partition_values(F.col(time_col)))
+        out = _range_spread(out.withColumns(hour_partition_values(F.col(time_col))), [F.col(time_col)])
+    else:
+        out = _range_spread(out, [*HOUR_PARTITIONS, F.xxhash64(*[F.col(c) for c in out.columns])])
     parts = list(HOUR_PARTITIONS)
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -84,7 +96,7 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_dead_letters(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    out = df
+    out = _range_spread(df, ["stage", "received_at"])
     parts = ["stage"]
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))

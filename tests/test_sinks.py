@@ -45,3 +45,21 @@ def test_hour_partitioned_rewrite_is_idempotent(spark, out_dir):
     sinks.write_hour_partitioned(df, path, time_col="t", batch_id=7)
     back = sinks.read_hour_partitioned(spark, path)
     assert back.count() == 2 and sorted(r.hour for r in back.collect()) == ["01", "13"]
+
+
+def test_inventory_and_footers_of_written_files(spark, out_dir):
+    from logtide.operators import monitors
+    from logtide.sources.files import file_inventory, parquet_footer_columns
+    df = spark.read.parquet(f"{data_dir('sf0.001')}/raw_events.parquet").drop("year", "month", "day", "hour")
+    import datetime as dt
+    stamped = df.withColumn("t", F.lit(dt.datetime(2026, 3, 16, 14, 5)).cast("timestamp"))
+    sinks.write_hour_partitioned(stamped.drop("country"), f"{out_dir}/raw", time_col="t")
+    inventory = file_inventory(spark, out_dir, ["raw"])
+    keys = [r.key for r in inventory.collect()]
+    assert keys and all(k.startswith("raw/year=2026/month=03/day=16/hour=14/") for k in keys)
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{out_dir}/raw") \
+        .select("path").where(F.col("path").endswith(".parquet"))
+    footers = parquet_footer_columns(paths, datasets=["raw"])
+    assert {r.key for r in footers.collect()} == set(keys)
+    drift = monitors.schema_drift(inventory, footers, dt.datetime(2100, 1, 1)).collect()
+    assert drift and all(list(r.missing) == ["country"] and "t" in r.added and r.drifted for r in drift)
