@@ -68,6 +68,11 @@ def _heuristic(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_heuristic(features.engineer_features(_raw(spark, data_dir)))
 
 
+def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its window features, heuristic anomaly score and alert flag."""
+    return _heuristic(spark, data_dir)
+
+
 def flag_anomalous_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests whose heuristic anomaly score is above 0.8."""
     return scoring.flag_anomalous_requests(_heuristic(spark, data_dir))
@@ -229,6 +234,12 @@ engineered_features AS (
 
 ENGINEER_FEATURES_SQL = ENGINEERED_FEATURES_SQL + "SELECT * FROM engineered_features"
 
+SCORED_REQUESTS_SQL = ENGINEERED_FEATURES_SQL + """
+SELECT *, 'heuristic_proxy' AS anomaly_mode, anomaly_score > 0.8 AS is_alert
+FROM (SELECT *, least(1.0, (req_per_minute_per_ip / 50.0 + 1.5 * error_rate_5min + avg_latency_15min / 3000.0)
+                      / 3.5) AS anomaly_score FROM engineered_features)
+"""
+
 ANOMALOUS_REQUESTS_SQL = ENGINEERED_FEATURES_SQL + """
 SELECT "timestamp", event_time, user_id, ip, endpoint, status_code, response_time_ms, req_per_minute_per_ip,
   error_rate_5min, avg_latency_15min, __score AS anomaly_score

@@ -228,3 +228,13 @@ def test_quarantine_and_dead_letters_round_trip(spark, out_dir):
     assert a == b
     letters = ingest.dead_letters(spark, d, out_dir=out_dir)
     assert sorted(tuple(r) for r in letters.collect()) == sorted(tuple(r) for r in flow.dead_letters.collect())
+
+
+def test_storage_coercion_bounds(spark):
+    texts = ["2147483647.5", "-2147483648.9", "2147483648", "true", " 404 ", "4e2", "", None, "1_000", "nan"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)],
+                               "line_id int, status_code string, response_time_ms string")
+    got = {r.line_id: (r.status_code, r.response_time_ms) for r in enrich.conform_typed(df).collect()}
+    assert [got[i][0] for i in range(len(texts))] == [2147483647, -2147483648, None, None, 404, 400, None, None,
+                                                      None, None]
+    assert got[5][1] == 400.0 and got[3][1] is None and got[9][1] is None

@@ -18,6 +18,7 @@ CASES = [
     (events.avg_latency_15min, events.AVG_LATENCY_15MIN_SQL),
     (events.engineer_features, events.ENGINEER_FEATURES_SQL),
     (events.flag_anomalous_requests, events.ANOMALOUS_REQUESTS_SQL),
+    (events.score_requests, events.SCORED_REQUESTS_SQL),
     (events.geo_enrich, events.GEO_ENRICHED_SQL),
     (events.country_traffic_hourly, events.COUNTRY_TRAFFIC_HOURLY_SQL),
     (events.top_talkers_hourly, events.TOP_TALKERS_HOURLY_SQL),
