@@ -37,6 +37,12 @@ def build_session(master: str | None = None, app_name: str = "logtide",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Event times, hours and partition values are defined in UTC: pin the session time zone."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from logtide.session import ensure_utc
+
 # The sixteen columns of a landed raw event, in storage order.
 RAW_EVENT_SCHEMA = T.StructType([
     T.StructField("timestamp", T.StringType()),
@@ -51,7 +53,8 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``."""
+    """Read ``<base_dir>/<name>.parquet`` (and pin the session to UTC, in which all jobs compute)."""
+    ensure_utc(spark)
     return spark.read.parquet(table_path(base_dir, name))
 
 
@@ -72,6 +75,7 @@ def read_raw_events(spark: SparkSession, path: str, stream: bool = False,
     Giving the schema keeps partition values such as ``hour=01`` as the text '01'
     instead of letting partition inference turn them into integers.
     """
+    ensure_utc(spark)
     if stream:
         return _stream_reader(spark, RAW_TABLE_SCHEMA, max_files_per_trigger, file_glob).parquet(path)
     return spark.read.schema(RAW_TABLE_SCHEMA).parquet(path)
@@ -80,4 +84,5 @@ def read_raw_events(spark: SparkSession, path: str, stream: bool = False,
 def read_log_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                           file_glob: str | None = None) -> DataFrame:
     """Follow a folder of collector log-line Parquet files (those matching ``file_glob``) as a stream."""
+    ensure_utc(spark)
     return _stream_reader(spark, LOG_LINE_SCHEMA, max_files_per_trigger, file_glob).parquet(path)
