@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from logtide.operators import features, scoring
 from logtide.sources.tables import RAW_TABLE_SCHEMA
 
+# The events built below are made up for these tests.
+
 
 def raw_rows(spark, rows):
     """Raw events from (timestamp, status, latency, ip) tuples; other columns fixed."""

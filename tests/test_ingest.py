@@ -15,6 +15,9 @@ from logtide.plans import ingest
 from logtide.plans.flow import ingest_flow
 from logtide.sources.tables import read_table
 
+# The log lines, payloads, user ids and addresses built below are made up for these tests;
+# many are deliberately malformed to exercise the contract and framing rules.
+
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 16, 14, 0, 0, tzinfo=UTC)
 

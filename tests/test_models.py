@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from logtide.operators import iforest, models
 from logtide.plans import models as jobs
 
+# Rows built below (including planted outliers) are made up for these tests.
+
 
 @pytest.fixture(scope="module")
 def bot_scores(spark, tmp_path_factory):

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from logtide.operators import drift, monitors, reviews, slo
 
+# The listings, scores, observations and reviews built below are made up for these tests.
+
 UTC = dt.timezone.utc
 
 

@@ -10,6 +10,8 @@ from logtide.plans.flow import ingest_flow
 from logtide.sources.tables import read_table
 from logtide.streaming import ingest, tail, windows
 
+# Input files are slices of the shared test tables, re-split here to simulate arrivals.
+
 
 def split_log_lines(src_dir, dest, parts):
     """Write log_lines as ``parts`` files in arrival order; returns their paths."""
