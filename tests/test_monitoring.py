@@ -141,3 +141,15 @@ def test_optional_caps(spark):
     assert {r.element_count for r in capped.collect()} == {60}
     drift = spark.createDataFrame([(f"k{i}", i % 2 == 0) for i in range(20)], "key string, drifted boolean")
     assert [r.key for r in monitors.drift_findings(drift, 5).collect()] == ["k0", "k10", "k12", "k14", "k16"]
+
+
+def test_health_report_stacks_every_check(spark):
+    from conftest import data_dir
+
+    from logtide.plans import monitoring
+    rows = monitoring.health_report(spark, data_dir("sf0.001")).collect()
+    assert sorted(r.check for r in rows) == sorted([
+        "ingestion_health", "partition_freshness", "schema_drift", "contract_compliance", "batch_latency",
+        "quality_report_presence", "cost_sentinel"])
+    assert {r.severity for r in rows} <= {"healthy", "degraded", "critical"}
+    assert all(r.message.startswith("{") for r in rows)
