@@ -96,7 +96,8 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_dead_letters(df: DataFrame, path: str, batch_id: int | None = None) -> None:
-    out = _range_spread(df, ["stage", "received_at"])
+    """Write dead letters partitioned by stage (a handful of values, so each task writes few files)."""
+    out = df
     parts = ["stage"]
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
