@@ -153,3 +153,23 @@ def test_health_report_stacks_every_check(spark):
         "quality_report_presence", "cost_sentinel"])
     assert {r.severity for r in rows} <= {"healthy", "degraded", "critical"}
     assert all(r.message.startswith("{") for r in rows)
+
+
+def test_quantile_threshold_is_a_score_near_the_95th_percentile(spark):
+    from conftest import data_dir
+
+    from logtide.plans import scored
+    from logtide.sources.tables import read_table
+    d = data_dir("sf0.01")
+    thresholds = {r.model_version: (r.n, r.threshold) for r in scored.score_quantile_threshold(spark, d).collect()}
+    rows = read_table(spark, d, "scored_events").where("anomaly_score is not null")
+    for version, (n, threshold) in thresholds.items():
+        mine = rows.where(F.col("model_version") == version)
+        assert mine.count() == n
+        if n == 0:
+            assert threshold is None
+            continue
+        share = mine.where(F.col("anomaly_score") <= threshold).count() / n
+        # shares move in steps of 1/n, so a version with few scores can only come within one step
+        assert abs(share - 0.95) <= 0.01 + 1.0 / n
+        assert mine.where(F.col("anomaly_score") == threshold).count() > 0
