@@ -87,3 +87,14 @@ def test_select_alerts_ids(spark):
     assert len(alerts) == 4
     ids = [a.alert_id for a in alerts]
     assert len(set(ids)) == 3 and sorted(i.split("-")[0] for i in set(ids)) == ["u1", "u1", "unknown"]
+
+
+def test_sample_bound_on_raw_events(spark):
+    from conftest import data_dir
+
+    from logtide.plans import events
+    d = data_dir("sf0.1")
+    n = events.read_raw_events(spark, d).count()
+    for rate in (0.1, 0.5):
+        k = events.sample_events(spark, d, rate).count()
+        assert abs(k - rate * n) <= 4 * (n * rate * (1 - rate)) ** 0.5 + 1
