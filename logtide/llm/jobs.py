@@ -14,6 +14,7 @@ from logtide.llm.language import fit_languages, identify_languages
 from logtide.llm.packing import pack_documents
 from logtide.llm.ppm import score_texts
 from logtide.llm.quality import fit_quality, rate_quality
+from logtide.llm.repeats import find_repeats
 from logtide.llm.secrets import scan_secrets
 from logtide.llm.toxicity import DECISION, fit_toxicity, score_toxicity
 from logtide.llm.warc import assemble_captures, read_records, write_archives
@@ -95,3 +96,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     page = F.regexp_extract(F.decode("metadata.payload", "utf-8"), r"page: (-?\d+)", 1)
     return captures.select(page.cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest", F.col("response.type").alias("record_type"),
                            F.regexp_extract("response.refers_to", r"capture:(-?\d+):", 1).try_cast("long").alias("refers_to"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 50 bytes from earlier ones, and what is left of it?"""
+    found = find_repeats(table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")

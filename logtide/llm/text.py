@@ -108,6 +108,12 @@ class SpanHasher:
         with np.errstate(over="ignore"):
             return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
+    def rolling(self, size: int) -> np.ndarray:
+        """Hashes of the ``size`` bytes from each position on; less thorough, but fast."""
+        with np.errstate(over="ignore"):
+            found = (self._sums[size:] - self._sums[:-size]) * self._down[:len(self._sums) - size]
+            return (found ^ (found >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
 
 @dataclass
 class Words:
