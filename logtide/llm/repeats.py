@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from logtide.llm.batches import with_text_columns, written
 from logtide.llm.suffixes import neighbours_share, suffix_order
-from logtide.llm.text import Chunk, SpanHasher, text_chunks
+from logtide.llm.text import Chunk, SpanHasher, mix, text_chunks
 
 LENGTH = 50
 GRAM = 25
@@ -117,34 +117,32 @@ def _shared_anchors(bucket: pa.Table) -> pa.Table:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """The text around each shared anchor: from its first string's start to its last string's end."""
+    """The text around each shared anchor: from its first string's start to its last string's end.
+
+    Equal pieces of a chunk become one row with all the places (document, start, text name) that have them.
+    """
     unpack = zstandard.ZstdDecompressor()
     for batch in batches:
-        rows: list[tuple] = []
-        for doc, name, packed, keys in zip(*(batch.column(c).to_pylist() for c in ("doc", "name", "packed", "keys")), strict=True):
-            text = unpack.decompress(packed)
-            chunk = Chunk(0, np.frombuffer(b"\n" + text + b"\n", np.uint8), np.array([1]), np.array([len(text)]))
+        docs, names = (batch.column(c).to_numpy() for c in ("doc", "name"))
+        keys = [np.frombuffer(b"".join(x), np.uint64) for x in batch.column("keys").to_pylist()]
+        for chunk in text_chunks(pa.array([unpack.decompress(x) for x in batch.column("packed").to_pylist()], pa.large_binary())):
             first, last, key = anchors(chunk)
+            owner = np.searchsorted(chunk.starts, first, "right") - 1
             bucket = ((key >> np.uint64(40)).astype(np.int64) * buckets) >> 24
             short = (bucket.astype(np.uint64) << np.uint64(40)) | (key & np.uint64((1 << 40) - 1))
-            kept = np.isin(short, np.frombuffer(b"".join(keys), np.uint64))
-            for b, k, low, high in zip(bucket[kept].tolist(), short[kept].view(np.int64).tolist(), first[kept].tolist(), last[kept].tolist(), strict=True):
-                rows.append((b, k, text[low - 1:high - 1 + LENGTH], (doc, low - 1, name)))
-            if len(rows) > 100_000:
-                yield _piece_batch(rows)
-                rows = []
-        if rows:
-            yield _piece_batch(rows)
-
-
-def _piece_batch(rows: list[tuple]) -> pa.RecordBatch:
-    """Equal pieces become one row with all the places (document, start, text name) that have them."""
-    places: dict[tuple, list[tuple[int, int, int]]] = {}
-    for *piece, place in rows:
-        places.setdefault(tuple(piece), []).append(place)
-    packed = [(*piece, np.array(own, np.int64).tobytes()) for piece, own in places.items()]
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*packed, strict=True), (pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                                      ["bucket", "key", "piece", "places"])
+            cuts = np.searchsorted(owner, np.arange(len(chunk) + 1))
+            kept = np.concatenate([np.isin(short[a:b], own) for a, b, own in zip(cuts[:-1], cuts[1:], keys[chunk.first:], strict=False)])
+            first, last, owner, bucket, short = (x[kept] for x in (first, last, owner, bucket, short))
+            alike = mix(SpanHasher(chunk.data)(first, last + LENGTH) ^ short)
+            order = np.argsort(alike, kind="stable")
+            start = np.flatnonzero(np.concatenate([[True], np.diff(alike[order]) != 0])) if len(order) else order
+            places = np.stack([docs[owner + chunk.first], first - chunk.starts[owner], names[owner + chunk.first]], 1)[order].astype(np.int64)
+            data, one = chunk.data.tobytes(), order[start]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(bucket[one].astype(np.int32)), pa.array(short[one].view(np.int64)),
+                 pa.array([data[a:b + LENGTH] for a, b in zip(first[one].tolist(), last[one].tolist(), strict=True)], pa.binary()),
+                 pa.array([places[a:b].tobytes() for a, b in zip(start.tolist(), [*start[1:].tolist(), len(order)], strict=bool(len(start)))], pa.binary())],
+                ["bucket", "key", "piece", "places"])
 
 
 def _repeated_ranges(bucket: pa.Table) -> pa.Table:
@@ -159,7 +157,7 @@ def _repeated_ranges(bucket: pa.Table) -> pa.Table:
             texts, places, size = [], [], 0
         last = name[0]
         texts.append(name[1])
-        places.append(np.frombuffer(b"".join(pieces[name]), np.int64).reshape(-1, 3))
+        places.append(b"".join(pieces[name]))
         size += len(name[1])
     found.append(_ranges(texts, places))
     doc, first, last_ = (np.concatenate([x[i] for x in found]) for i in range(3))
@@ -169,41 +167,37 @@ def _repeated_ranges(bucket: pa.Table) -> pa.Table:
     return pa.table({"name": doc[cuts], "ranges": pa.array([x.tobytes() for x in np.split(ranges, cuts[1:])] if len(cuts) else [], pa.binary())})
 
 
-def _ranges(texts: list[bytes], places: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Suffix-sort the pieces and find, for each place, the starts of strings that a smaller document has."""
+def _ranges(texts: list[bytes], places: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Suffix-sort the pieces and find, for each text, the starts of strings that a smaller document has."""
     data = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)  # no UTF-8 text holds the byte 255
-    order = suffix_order(data, LENGTH)
-    shared = neighbours_share(data, order, LENGTH)
     sizes = np.array([len(t) + 1 for t in texts])
     begin = np.cumsum(sizes) - sizes
-    piece = np.repeat(np.arange(len(texts)), sizes)
-    in_run = shared | np.append(shared[1:], False)
-    least = np.array([p[:, 0].min() for p in places])
-    most = np.array([p[:, 0].max() for p in places])
-    long = sizes[piece[order]] - 1 - (order - begin[piece[order]]) >= LENGTH
-    alone = order[long & ~in_run]
-    run = np.cumsum(~shared)[in_run]
-    own = order[in_run]
-    start = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]])) if len(run) else np.zeros(0, int)
-    lowest = np.repeat(np.minimum.reduceat(least[piece[own]], start), np.diff(np.append(start, len(run)))) if len(run) else own
-    position, lowest = np.concatenate([own, alone]), np.concatenate([lowest, least[piece[alone]]])
-    removable = lowest < most[piece[position]]
-    position, lowest = position[removable], lowest[removable]
-    by_text = np.argsort(position)
-    position, lowest = position[by_text], lowest[by_text]
+    piece = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    order = suffix_order(data, LENGTH, LENGTH)
+    order = order[(begin + sizes - 1)[piece[order]] - order >= LENGTH]
+    fresh = ~neighbours_share(data, order, LENGTH)
+    found = np.frombuffer(b"".join(places), np.int64).reshape(-1, 3)
+    held = np.array([len(p) // 24 for p in places])
+    offset = np.cumsum(held) - held
+    least, most = np.minimum.reduceat(found[:, 0], offset), np.maximum.reduceat(found[:, 0], offset)
+    runs = np.flatnonzero(fresh)
+    lowest = np.zeros(len(data), np.int64)
+    lowest[order] = np.repeat(np.minimum.reduceat(least[piece[order]], runs), np.diff(np.append(runs, len(order))))
+    position = np.sort(order)
+    position = position[lowest[position] < most[piece[position]]]
     # Neighbouring starts with the same first document form one range.
-    fresh = np.ones(len(position), bool)
-    fresh[1:] = (np.diff(position) != 1) | (np.diff(lowest) != 0) | (np.diff(piece[position]) != 0)
-    first = np.flatnonzero(fresh)
-    last = np.append(first[1:], len(position)) - 1 if len(first) else first
-    docs, lows, highs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for a, b in zip(first.tolist(), last.tolist(), strict=True):
-        number = piece[position[a]]
-        holders = places[number][places[number][:, 0] > lowest[a]]
-        docs.append(holders[:, 2])
-        lows.append(holders[:, 1] + position[a] - begin[number])
-        highs.append(holders[:, 1] + position[b] - begin[number])
-    return np.concatenate(docs), np.concatenate(lows), np.concatenate(highs)
+    breaks = (np.diff(position) != 1) | (np.diff(lowest[position]) != 0) | (np.diff(piece[position]) != 0)
+    first = np.flatnonzero(np.concatenate([[True], breaks])) if len(position) else position
+    last = position[np.append(first[1:], len(position)) - 1] if len(position) else position
+    first = position[first]
+    number = piece[first]
+    times = held[number]
+    each = np.repeat(np.arange(len(first)), times)
+    holder = found[np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times) + offset[number[each]]]
+    later = holder[:, 0] > lowest[first[each]]
+    each, holder = each[later], holder[later]
+    shift = holder[:, 1] - begin[number[each]]
+    return holder[:, 2], first[each] + shift, last[each] + shift
 
 
 def merged_spans(ranges: bytes) -> list[tuple[int, int]]:

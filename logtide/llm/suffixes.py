@@ -37,8 +37,10 @@ def _sorted_directly(starts: np.ndarray, words: np.ndarray, ends: np.ndarray, de
     return order
 
 
-def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Positions of all suffixes, sorted by at least their first ``depth`` symbols.
+def suffix_order(symbols: np.ndarray, depth: int, least: int = 1) -> np.ndarray:
+    """Positions of all suffixes of ``least`` symbols or more, sorted by at least their first ``depth`` symbols.
+
+    Some shorter suffixes may be among them, in their place.
 
     Symbol 0 ends each string, the last one too, and no comparison passes it. Only suffixes smaller than their
     successor are sorted directly. Every other one is its first symbol and a smaller suffix; so a scan of the sorted
@@ -52,7 +54,10 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
     smaller &= symbols > 0
     stops = np.flatnonzero(symbols == 0)
     ends = np.repeat(stops, np.diff(np.concatenate([[-1], stops])))
-    direct = _sorted_directly(np.flatnonzero(smaller), _words(symbols), ends, depth)
+    direct = np.flatnonzero(smaller)
+    # One that is too short is still needed if longer suffixes before it are to be induced from it.
+    reach = np.maximum(np.concatenate([[0], direct[:-1] + 1]), np.concatenate([[0], stops + 1])[np.searchsorted(stops, direct)])
+    direct = _sorted_directly(direct[ends[direct] - reach >= least], _words(symbols), ends, depth)
     first = symbols[direct]
     cuts = np.searchsorted(first, np.arange(257))
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]

@@ -53,7 +53,7 @@ class Chunk:
 
 def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Cut a string column into chunks of about ``size`` bytes; a null text counts as empty."""
-    texts = pc.fill_null(column, "").cast(pa.binary() if column.type == pa.string() else pa.large_binary())
+    texts = pc.fill_null(column.cast(pa.large_binary()), b"")
     lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)
     ends = np.cumsum(lengths)
     first = 0
