@@ -34,7 +34,8 @@ def _reject_constant(name: str):
 
 def _decoder() -> json.JSONDecoder:
     # Built where it is used: the C scanner inside a decoder cannot be pickled into a task.
-    return json.JSONDecoder(parse_constant=_reject_constant)
+    # A number's text is copied from the source, so its digits need not be converted.
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_int=bool, parse_float=bool)
 
 
 def _skip_ws(s: str, i: int) -> int:
@@ -44,17 +45,18 @@ def _skip_ws(s: str, i: int) -> int:
     return i
 
 
-def parse_top_level(text: str | None) -> tuple[bool, list, int]:
+def parse_top_level(text: str | None, decoder: json.JSONDecoder | None = None) -> tuple[bool, list, int]:
     """Return (malformed, nine field texts, present-key bit mask) for one payload.
 
     A field's text is the unescaped string for JSON strings and the exact source
-    text for numbers, booleans, arrays and objects; JSON null gives None.
+    text for numbers, booleans, arrays and objects; JSON null gives None. Nesting
+    too deep for the scanner counts as malformed.
     """
     values: list = [None] * len(PAYLOAD_FIELDS)
     if text is None:
         return True, values, 0
     mask = 0
-    decoder = _decoder()
+    decoder = decoder or _decoder()
     try:
         i = _skip_ws(text, 0)
         if i >= len(text) or text[i] != "{":
@@ -91,7 +93,7 @@ def parse_top_level(text: str | None) -> tuple[bool, list, int]:
                 raise ValueError("expected , or }")
         if _skip_ws(text, i) != len(text):
             raise ValueError("trailing text")
-    except (ValueError, IndexError):
+    except (ValueError, IndexError, RecursionError):
         return True, [None] * len(PAYLOAD_FIELDS), 0
     return False, values, mask
 
@@ -115,9 +117,9 @@ PARSED_TYPE = T.StructType(
 
 @F.pandas_udf(PARSED_TYPE)
 def _parse_payload_batch(payloads: pd.Series) -> pd.DataFrame:
-    rows = []
+    rows, decoder = [], _decoder()
     for text in payloads:
-        malformed, values, mask = parse_top_level(text)
+        malformed, values, mask = parse_top_level(text, decoder)
         rows.append([malformed] + [_clean(v) for v in values] + [mask])
     return pd.DataFrame(rows, columns=PARSED_TYPE.fieldNames())
 

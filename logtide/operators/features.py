@@ -21,8 +21,8 @@ _MICROS_PER_MINUTE = 60_000_000
 
 def window_start(ts: Column, minutes: int) -> Column:
     """Start of the tumbling ``minutes`` window (aligned to 1970-01-01 UTC) holding ``ts``."""
-    width = F.lit(minutes * _MICROS_PER_MINUTE)
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / width) * width)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(minutes * _MICROS_PER_MINUTE)))
 
 
 def window_end(start: Column, minutes: int) -> Column:

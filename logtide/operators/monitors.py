@@ -164,10 +164,9 @@ def schema_drift(listing: DataFrame, file_columns: DataFrame, as_of, previous_ch
     return out.withColumn("drifted", (F.size("added") > 0) | (F.size("missing") > 0))
 
 
-def drift_findings(drift: DataFrame, max_findings: int | None = None) -> DataFrame:
-    """Drifted files in key order, optionally capped at ``max_findings`` for a notification."""
-    found = drift.where(F.col("drifted"))
-    return found.orderBy("key").limit(max_findings) if max_findings is not None else found
+def drift_findings(drift: DataFrame) -> DataFrame:
+    """The files that drifted."""
+    return drift.where(F.col("drifted"))
 
 
 def schema_drift_severity(drift: DataFrame) -> DataFrame:

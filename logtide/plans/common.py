@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 
 def latest_time(df: DataFrame, col: str) -> dt.datetime | None:
-    """The largest value of a timestamp column (one scalar brought to the driver)."""
-    return df.agg(F.max(col).alias("t")).first()["t"]
-
-
-def minus_minutes(t: dt.datetime | None, n: int) -> dt.datetime | None:
-    return None if t is None else t - dt.timedelta(minutes=n)
+    """The largest value of a timestamp column in UTC, whatever the driver machine's own time zone."""
+    micros = df.agg(F.unix_micros(F.max(col)).alias("t")).first()["t"]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)

@@ -108,26 +108,25 @@ def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_batch(raw: DataFrame, out_dir: str, batch_id: int = 0, sample_rate: float = 1.0) -> DataFrame:
     """Heuristic scoring of one batch of raw events with its three sinks.
 
-    Writes the enriched rows partitioned by the hour their raw rows were
-    processed into (the raw arrival partition) and the batch id, the alerts
-    keyed by replay-safe ids, and the batch's quality report. All writes
-    replace what an earlier run of the same batch wrote. Returns the scored
-    rows (without partition columns).
+    Writes the enriched rows partitioned by the hour the batch is first processed
+    in and the batch id, the alerts keyed by replay-safe ids, and the batch's
+    quality report. All writes replace what an earlier run of the same batch
+    wrote, also in a later hour. Returns the scored rows.
     """
-    keep = ("year", "month", "day", "hour")
+    processed = F.lit(sinks.processing_time(raw.sparkSession, out_dir, batch_id)).cast("timestamp")
     carried = ("session_id", "country", "is_vpn")
-    feats = features.engineer_features(raw, sample_rate=sample_rate, extra=carried + keep)
+    feats = features.engineer_features(raw, sample_rate=sample_rate, extra=carried)
     scored = scoring.score_heuristic(feats).persist()
     try:
-        sinks.write_hour_partitioned(scored, f"{out_dir}/enriched", batch_id=batch_id)
+        sinks.write_hour_partitioned(scored.withColumn("processed_at", processed), f"{out_dir}/enriched",
+                                     time_col="processed_at", batch_id=batch_id)
         as_scored = scored.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        alerts = scoring.select_alerts(as_scored.drop(*keep, "is_alert"))
+        alerts = scoring.select_alerts(as_scored.drop("is_alert"))
         sinks.upsert_new_keys(alerts, f"{out_dir}/alerts", key="alert_id")
         report = quality_expectations(as_scored)
-        report_hour = F.current_timestamp()
-        sinks.write_hour_partitioned(report.withColumn("__t", report_hour), f"{out_dir}/quality",
+        sinks.write_hour_partitioned(report.withColumn("__t", processed), f"{out_dir}/quality",
                                      time_col="__t", batch_id=batch_id, fmt="json")
-        return scored.drop(*keep)
+        return scored
     finally:
         scored.unpersist()
 

@@ -8,11 +8,13 @@ earlier, as a monitor on a five-minute schedule does.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import drift, monitors, reviews, slo
-from logtide.plans.common import latest_time, minus_minutes
+from logtide.plans.common import latest_time
 from logtide.session import work_dir
 from logtide.sources.tables import read_table
 
@@ -27,12 +29,6 @@ def _as_of(listing: DataFrame, as_of):
     return as_of if as_of is not None else latest_time(listing, "modified_at")
 
 
-def _previous(as_of, previous_check, use_default: bool):
-    if previous_check is not None or not use_default:
-        return previous_check
-    return minus_minutes(as_of, CHECK_INTERVAL_MINUTES)
-
-
 def list_files(spark: SparkSession, data_dir: str, dataset: str = "raw", prefix: str = "", suffix: str = "",
                minutes_back: int | None = None, as_of=None) -> DataFrame:
     """Files of a data set filtered by key prefix, suffix and age."""
@@ -49,12 +45,11 @@ def file_schema_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_files(spark: SparkSession, data_dir: str, dataset: str = "raw", as_of=None,
-                 previous_check=None, default_previous: bool = False) -> DataFrame:
+                 previous_check=None) -> DataFrame:
     """Files of a data set that appeared since the previous check."""
     listing = _listing(spark, data_dir)
     as_of = _as_of(listing, as_of)
-    previous = _previous(as_of, previous_check, default_previous)
-    return monitors.unseen_files(listing, dataset, as_of, monitors.seen_keys_at(listing, dataset, previous))
+    return monitors.unseen_files(listing, dataset, as_of, monitors.seen_keys_at(listing, dataset, previous_check))
 
 
 def update_seen_files(spark: SparkSession, data_dir: str, dataset: str = "raw", as_of=None, cap: int = 5000,
@@ -69,13 +64,11 @@ def update_seen_files(spark: SparkSession, data_dir: str, dataset: str = "raw",
     return spark.read.parquet(path)
 
 
-def ingestion_health(spark: SparkSession, data_dir: str, as_of=None, previous_check=None,
-                     default_previous: bool = True) -> DataFrame:
-    """New raw files in the last five minutes: healthy at ten or more."""
+def ingestion_health(spark: SparkSession, data_dir: str, as_of=None, previous_check=None) -> DataFrame:
+    """New raw files in the last five minutes: healthy at ten or more. Without a previous check, none was seen."""
     listing = _listing(spark, data_dir)
     as_of = _as_of(listing, as_of)
-    previous = _previous(as_of, previous_check, default_previous)
-    return monitors.ingestion_health(listing, as_of, monitors.seen_keys_at(listing, "raw", previous))
+    return monitors.ingestion_health(listing, as_of, monitors.seen_keys_at(listing, "raw", previous_check))
 
 
 def _record(spark: SparkSession, observation: DataFrame, out_dir: str | None, job: str) -> None:
@@ -156,7 +149,7 @@ def health_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """All listing checks at one ``as_of`` as ``(check, severity, value, message)`` rows."""
     listing = _listing(spark, data_dir)
     as_of = _as_of(listing, as_of)
-    previous = minus_minutes(as_of, CHECK_INTERVAL_MINUTES)
+    previous = None if as_of is None else as_of - dt.timedelta(minutes=CHECK_INTERVAL_MINUTES)
     seen = monitors.seen_keys_at(listing, "raw", previous)
     checks = {
         "ingestion_health": monitors.ingestion_health(listing, as_of, seen),

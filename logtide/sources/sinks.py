@@ -8,6 +8,8 @@ and never duplicates rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,9 @@ def write_hour_partitioned(df: DataFrame, path: str, time_col: str | None = None
     """Write ``df`` under ``year=/month=/day=/hour=`` (from ``time_col`` when given) and ``batch_id=``."""
     out = df
     if time_col is not None:
-        out = _range_spread(out.withColumns(hour_partition_values(F.col(time_col))), [F.col(time_col)])
+        # The hash splits rows that share one time, as all rows of a micro-batch may.
+        row = F.xxhash64(*[F.col(c) for c in df.columns])
+        out = _range_spread(out.withColumns(hour_partition_values(F.col(time_col))), [F.col(time_col), row])
     else:
         out = _range_spread(out, [*HOUR_PARTITIONS, F.xxhash64(*[F.col(c) for c in out.columns])])
     parts = list(HOUR_PARTITIONS)
@@ -119,6 +123,15 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
         "line_id", "received_at", "stage", "reason", "payload")
 
 
+def processing_time(spark: SparkSession, out_dir: str, batch_id: int) -> dt.datetime:
+    """When a batch was first processed: recorded before it writes anything, so that a rerun finds the same hour."""
+    path = f"{out_dir}/_processed/batch_id={int(batch_id)}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.range(1).select(F.unix_micros(F.current_timestamp()).alias("micros")).write.mode("overwrite").parquet(path)
+    micros = spark.read.schema("micros long").parquet(path).first()["micros"]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop) file system."""
     jvm = spark.sparkContext._jvm

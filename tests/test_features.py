@@ -98,3 +98,9 @@ def test_sample_bound_on_raw_events(spark):
     for rate in (0.1, 0.5):
         k = events.sample_events(spark, d, rate).count()
         assert abs(k - rate * n) <= 4 * (n * rate * (1 - rate)) ** 0.5 + 1
+
+
+def test_window_starts_are_exact_in_far_years(spark):
+    from logtide.operators.features import window_start
+    row = spark.sql("select timestamp'2290-01-01 00:07:59.999999' as t").select(window_start(F.col("t"), 5).cast("string")).first()
+    assert row[0] == "2290-01-01 00:05:00"

@@ -241,3 +241,11 @@ def test_storage_coercion_bounds(spark):
     assert [got[i][0] for i in range(len(texts))] == [2147483647, -2147483648, None, None, 404, 400, None, None,
                                                       None, None]
     assert got[5][1] == 400.0 and got[3][1] is None and got[9][1] is None
+
+
+def test_deep_nesting_and_long_numbers_do_not_stop_the_parser():
+    from logtide.functions.payload import parse_top_level
+    # Made up for the test: payloads that would overflow a careless parser.
+    assert parse_top_level('{"ip": ' + "[" * 200_000 + "}")[0]
+    malformed, values, _ = parse_top_level('{"status_code": ' + "9" * 5000 + "}")
+    assert not malformed and "9" * 5000 in values

@@ -77,3 +77,20 @@ def test_bundle_round_trip_scores_equal(spark, out_dir):
         assert r.anomaly_score == r.loaded_anomaly_score
     again = jobs.model_bundle_roundtrip(spark, data_dir("sf0.001"), out_dir=out_dir)
     assert {r.model_version for r in again.collect()} == {2}
+
+
+def test_feature_vector_has_one_slot_per_value_and_one_for_unseen_ones(spark):
+    columns = ", ".join(f"{c} double" for c in models.NUMERIC_FEATURES)
+    rows = [("t", "ip", endpoint, "GET", *[0.0] * 6) for endpoint in ("/b", "/a", "/b", "/a", "/c")]
+    df = spark.createDataFrame(rows, f"timestamp string, ip string, endpoint string, http_method string, {columns}")
+    fitted = models.fit_preprocessing(df)
+    unseen = df.limit(1).withColumn("endpoint", F.lit("/new"))
+    found = {r.endpoint: r for r in models.assemble_features(df.unionAll(unseen), fitted).collect()}
+    assert {k: r.endpoint_index for k, r in found.items()} == {"/a": 0, "/b": 1, "/c": 2, "/new": 3}
+    assert found["/new"].features == [0.0] * 6 + [0.0, 0.0, 0.0, 1.0] + [1.0, 0.0]
+
+
+def test_bundles_learn_from_every_row(spark):
+    frame = jobs._engineered(spark, data_dir("sf0.001"))
+    _, assembled = jobs._training_frame(frame, hold_out=False)
+    assert assembled.where("held_out").count() == 0 and assembled.count() == frame.count()

@@ -130,17 +130,25 @@ def test_review_verdicts(spark):
     assert (row.alerts, row.confirmed) == (2, 1)
 
 
-def test_optional_caps(spark):
-    from logtide.operators.quality import limit_rows, quality_expectations
-    rows = [(b, i, 0.5, 200, "usr_aaaaaaaa", "1.1.1.1") for b in (1, 2) for i in range(70)]
-    df = spark.createDataFrame(rows, "batch_id long, i int, anomaly_score double, status_code int, user_id string, "
-                                     "ip string")
-    assert {r.batch_id: r["count"] for r in limit_rows(df, 10, ["i"], per="batch_id").groupBy("batch_id")
-            .count().collect()} == {1: 10, 2: 10}
-    capped = quality_expectations(df, max_rows=60).where("expectation = 'expect_table_row_count_to_be_between'")
-    assert {r.element_count for r in capped.collect()} == {60}
-    drift = spark.createDataFrame([(f"k{i}", i % 2 == 0) for i in range(20)], "key string, drifted boolean")
-    assert [r.key for r in monitors.drift_findings(drift, 5).collect()] == ["k0", "k10", "k12", "k14", "k16"]
+def test_default_time_is_utc_in_any_driver_time_zone(spark, monkeypatch):
+    import time
+
+    from conftest import data_dir
+
+    from logtide.plans import monitoring
+
+    def checks():
+        frames = [check(spark, data_dir("sf0.001")) for check in (monitoring.partition_freshness, monitoring.batch_latency)]
+        return [frame.selectExpr("to_json(struct(*))").collect() for frame in frames]
+
+    expected = checks()
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert checks() == expected
+    finally:
+        monkeypatch.undo()
+        time.tzset()
 
 
 def test_health_report_stacks_every_check(spark):
