@@ -54,7 +54,7 @@ def _profiles(chunk: Chunk) -> np.ndarray:
 def train(profiles: np.ndarray, labels: list[str], steps: int = 300, penalty: float = 1e-4) -> LanguageModel:
     """Fit one logistic classifier per bit by gradient descent with momentum; languages weigh equally."""
     languages = sorted(set(labels))
-    code = codewords(len(languages))
+    code = codewords(max(1, len(languages)))[:len(languages)]
     place = np.searchsorted(languages, labels) if languages else np.zeros(0, int)
     target = code[place].astype(np.float32) if languages else np.zeros((0, 1), np.float32)
     share = (1 / np.bincount(place)[place] / len(languages)).astype(np.float32)[:, None] if languages else target
@@ -77,7 +77,7 @@ def fit_languages(docs: DataFrame, *, text: str = "text", key: str = "doc_id", l
     drawn = docs.where(F.col(language).isNotNull() & F.col(key).isNotNull()).select(key, language).withColumn("_n", F.row_number().over(order))
     drawn = drawn.where(F.col("_n") <= most_per_language).select(key, F.col(language).alias("_language"))
     sample = docs.where(F.col(text).isNotNull()).select(key, text).join(F.broadcast(drawn), key)
-    rows = with_text_columns(sample, text, "_profile binary", lambda c: {"_profile": [p.tobytes() for p in _profiles(c).astype(np.float16)]})
+    rows = with_text_columns(sample, text, "_profile binary", lambda c: {"_profile": [p.tobytes() for part in _parts(c, 256) for p in _profiles(part).astype(np.float16)]})
     found = rows.select(key, "_language", "_profile").toArrow().sort_by(key)
     profiles = np.frombuffer(b"".join(found["_profile"].to_pylist()), np.float16).reshape(-1, 1 << BITS).astype(np.float32)
     return train(profiles, found["_language"].to_pylist())
