@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.batches import with_text_columns, written
+from logtide.llm.batches import slices, with_text_columns, written
 from logtide.llm.components import connected_components
 from logtide.llm.text import Chunk, mix, split_words, text_chunks, window_hashes
 
@@ -144,7 +144,7 @@ def segment_keys(owner: np.ndarray, hashes: np.ndarray, n: int) -> Iterator[tupl
 
 def _key_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """The segment keys of each batch, packed by bucket: five bytes a key and two for its set and family."""
-    for batch in batches:
+    for batch in slices(batches):
         names, families, needs, keys, holders, known = [], [], [], [], [], 0
         for chunk in text_chunks(batch.column(0)):
             owner, hashes = shingle_sets(chunk)
@@ -208,22 +208,23 @@ def sets_with_partners(texts: DataFrame, text: str) -> DataFrame:
 
 
 def _rarest(sets: DataFrame) -> DataFrame:
-    """(shingle, name, size, private): of each set, enough of its rarest shingles that a linked partner has one too.
+    """(shingle, name, size, private, place): of each set, enough of its rarest shingles that a linked partner has one too.
 
     A partner shares three quarters of a set, so of any quarter of it, and one shingle more, it has at least
-    one. ``private`` counts the shingles that no other set has; they come first and need no row.
+    one. ``private`` counts the shingles that no other set has; they come first and need no row. ``place`` is how many
+    rarer shingles the set has.
     """
     elements = sets.select("name", "size", F.explode("shingles").alias("shingle"))
     held = elements.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
     shared = elements.join(held, "shingle").groupBy("name", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("_shared"))
     shared = shared.withColumn("private", F.col("size") - F.size("_shared"))
     few = F.greatest(F.expr("size - ceil(0.75 * size) + 1 - private").cast("int"), F.lit(0))
-    return shared.select("name", "size", "private", F.explode(F.slice("_shared", F.lit(1), few)["shingle"]).alias("shingle"))
+    return shared.select("name", "size", "private", F.posexplode(F.slice("_shared", F.lit(1), few)["shingle"]).alias("place", "shingle")).withColumn("place", F.expr("place + private"))
 
 
-#: Whether two sets can be linked, given their sizes and how many shingles nobody shares with them.
-_SHARED = "least(a.size - a.private, b.size - b.private)"
-POSSIBLE = f"100 * {_SHARED} >= 75 * (a.size + b.size - {_SHARED})"
+#: Whether two sets can be linked and this be their rarest common shingle: linked sets share three sevenths of the sum
+#: of their sizes, and these must all lie from here on in both.
+POSSIBLE = "7 * least(a.size - a.place, b.size - b.place) >= 3 * (a.size + b.size)"
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -236,11 +237,11 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= 75 * (F.col("_a") + F.col("_b") - common)).select("a", "b")
 
 
-def _linked_sets(sets: DataFrame, rounds: int = 2) -> DataFrame:
+def _linked_sets(sets: DataFrame, rounds: int = 3) -> DataFrame:
     """(node, component) of all sets that are linked to another one.
 
     Sets with a rare shingle in common form a run. Small runs are paired fully. In a large one, the set with the
-    fewest private shingles meets all others, twice, which joins the copies of one text around it. Only sets that
+    fewest private shingles meets all others, a few times over, which joins the copies of one text around it. Only sets that
     are still apart then meet the rest of their run, as far as their counts allow a link at all.
     """
     entries = written(_rarest(sets), "rare-shingles")
@@ -263,8 +264,8 @@ def _linked_sets(sets: DataFrame, rounds: int = 2) -> DataFrame:
         if placed.isEmpty():
             break
         if step < rounds:
-            leaders = placed.where("component = main").groupBy("shingle").agg(F.min(F.struct("private", F.xxhash64("name", F.lit(step)), "name", "size", "component")).alias("x"))
-            left = leaders.select("shingle", "x.private", "x.name", "x.size", "x.component")
+            leaders = placed.where("component = main").groupBy("shingle").agg(F.min(F.struct("private", F.xxhash64("name", F.lit(step)), "name", "size", "place", "component")).alias("x"))
+            left = leaders.select("shingle", "x.name", "x.size", "x.place", "x.component")
         else:
             left = placed.where("component <> main")
         found = written(_verified(pairs(left, placed, "a.component <> b.component"), sets), "links")
