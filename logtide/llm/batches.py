@@ -42,6 +42,13 @@ def with_text_columns(docs: DataFrame, text: str, ddl: str, compute: Callable[[C
     return rest.mapInArrow(run, StructType([f for f in rest.schema if f.name in passed] + list(added)))
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 2048) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, for work whose memory grows with a batch."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def crc_fold(key: str | Column, folds: int) -> Column:
     """Stable fold of a row from the CRC-32 of its key as text; null for a null key."""
     return F.crc32((F.col(key) if isinstance(key, str) else key).cast("string").cast("binary")) % folds

@@ -17,14 +17,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.batches import with_text_columns, written
+from logtide.llm.batches import slices, with_text_columns, written
 from logtide.llm.suffixes import neighbours_share, suffix_order
 from logtide.llm.text import Chunk, SpanHasher, mix, text_chunks
 
 LENGTH = 50
 GRAM = 25
 PLACE_BITS = 26
-SORTED_BYTES = 1 << 23  # of text that one suffix array holds at most, but for a single anchor with more
+SORTED_BYTES = 1 << 21  # of text that one suffix array holds at most, but for a single anchor with more
 
 
 def anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,7 +65,7 @@ def text_name(text: bytes) -> int:
 
 def _anchor_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     """Anchor keys of each batch by bucket: five bytes a key and two to four for its text."""
-    for batch in batches:
+    for batch in slices(batches):
         names, keys, holders, at = [], [], [], 0
         for chunk in text_chunks(batch.column(0)):
             names += [text_name(text) for text in _texts(chunk)]
@@ -122,7 +122,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
     Equal pieces of a chunk become one row with all the places (document, start, text name) that have them.
     """
     unpack = zstandard.ZstdDecompressor()
-    for batch in batches:
+    for batch in slices(batches, 512):
         docs, names = (batch.column(c).to_numpy() for c in ("doc", "name"))
         keys = [np.frombuffer(b"".join(x), np.uint64) for x in batch.column("keys").to_pylist()]
         for chunk in text_chunks(pa.array([unpack.decompress(x) for x in batch.column("packed").to_pylist()], pa.large_binary())):
@@ -214,7 +214,7 @@ def merged_spans(ranges: bytes) -> list[tuple[int, int]]:
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the spans of the ranges from each text."""
     unpack = zstandard.ZstdDecompressor()
-    for batch in batches:
+    for batch in slices(batches):
         rows = []
         for name, packed, ranges in zip(*(batch.column(c).to_pylist() for c in ("name", "packed", "ranges")), strict=True):
             text, spans = unpack.decompress(packed), merged_spans(b"".join(ranges))
