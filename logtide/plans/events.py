@@ -100,6 +100,16 @@ def top_talkers_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.top_talkers_hourly(features.normalize_events(_raw(spark, data_dir)))
 
 
+def endpoint_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is slow, and when? Median and tail latency and server-error share of each endpoint per hour."""
+    return traffic.endpoint_latency_hourly(features.normalize_events(_raw(spark, data_dir)))
+
+
+def summarize_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long do visitors stay, what fails, and do they check out? One row per visit of a session."""
+    return traffic.summarize_visits(features.normalize_events(_raw(spark, data_dir)))
+
+
 def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One access-log event per web request record."""
     return enrich.normalize_requests(read_table(spark, data_dir, "http_requests"))
@@ -306,3 +316,17 @@ SELECT request_id,
   coalesce(__ua, 'unknown') AS user_agent
 FROM h
 """
+
+# Visits: a session's requests, cut where more than 30 minutes pass without one.
+VISITS_SQL = """
+WITH e AS (""" + NORMALIZE_EVENTS_SQL + """),
+marked AS (
+  SELECT *, event_time - lag(event_time) OVER (PARTITION BY session_id ORDER BY event_time) > INTERVAL 30 MINUTE AS later
+  FROM e WHERE session_id IS NOT NULL),
+numbered AS (
+  SELECT *, sum(coalesce(later, false)::INT) OVER (PARTITION BY session_id ORDER BY event_time) AS visit FROM marked)
+SELECT session_id, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS requests,
+  count(DISTINCT user_id) AS users, count(*) FILTER (status_code >= 500) AS server_errors,
+  count(*) FILTER (endpoint = '/checkout' AND status_code < 400) AS checkouts
+FROM numbered GROUP BY session_id, visit
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logtide.operators import contract as contract_ops
 from logtide.operators import enrich, syslog
-from logtide.operators.dedup import deduplicate_events as dedup_events
+from logtide.operators.dedup import DEDUP_KEY, deduplicate, window_verdicts
 from logtide.operators.traffic import lane_counts_hourly as lane_counts
 from logtide.plans.flow import contract_verdicts, ingest_flow, quarantine_rows
 from logtide.session import spread, work_dir
@@ -98,11 +98,21 @@ def contract_compliance_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_ops.contract_compliance_hourly(_verdicts(spark, data_dir))
 
 
+def _complete_events(lines: DataFrame) -> DataFrame:
+    """Arrival and deduplication key of every payload that passes the contract and carries all required keys."""
+    verdicts = contract_verdicts(lines).where(F.col("rejection_reason") == "valid")
+    complete = verdicts.where(F.size(syslog.missing_keys(F.col("present_keys"))) == 0)
+    return complete.select("line_id", "received_at", *DEDUP_KEY)
+
+
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate verdicts for contract-valid, key-complete payloads."""
-    verdicts = _verdicts(spark, data_dir).where(F.col("rejection_reason") == "valid")
-    complete = verdicts.where(F.size(syslog.missing_keys(F.col("present_keys"))) == 0)
-    return dedup_events(complete)
+    return deduplicate(_complete_events(_lines(spark, data_dir)))
+
+
+def dedup_many_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate verdicts, with each row's window, for lines that relays deliver again for hours or days."""
+    return window_verdicts(_complete_events(spread(read_table(spark, data_dir, "resent_lines"))))
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

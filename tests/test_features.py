@@ -104,3 +104,18 @@ def test_window_starts_are_exact_in_far_years(spark):
     from logtide.operators.features import window_start
     row = spark.sql("select timestamp'2290-01-01 00:07:59.999999' as t").select(window_start(F.col("t"), 5).cast("string")).first()
     assert row[0] == "2290-01-01 00:05:00"
+
+
+def test_endpoint_latency_quantiles_lie_at_their_rank(spark):
+    from logtide.operators.traffic import endpoint_latency_hourly
+    hour = "2026-03-16T14:00:00+00:00"
+    latencies = [float(i % 701) for i in range(3000)] + [None, float("nan")]
+    raw = raw_rows(spark, [(hour, 500 if i % 4 == 0 else 200, ms, "127.0.0.1") for i, ms in enumerate(latencies)])
+    untimed = raw_rows(spark, [("2026-03-16T15:00:00+00:00", None, None, "127.0.0.1")])
+    full, empty = endpoint_latency_hourly(features.normalize_events(raw.union(untimed))).orderBy("hour_start").collect()
+    assert (full.requests, full.timed_requests, full.error_share) == (3002, 3000, 751 / 3002)
+    for share, value in ((0.5, full.p50), (0.95, full.p95), (0.99, full.p99)):
+        below = sum(x < value for x in latencies[:3000]) / 3000
+        upto = sum(x <= value for x in latencies[:3000]) / 3000
+        assert value in latencies and below <= share + 0.01 and upto >= share - 0.01
+    assert (empty.requests, empty.timed_requests, empty.error_share, empty.p50, empty.p99) == (1, 0, 0.0, None, None)

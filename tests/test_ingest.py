@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import random
 
 import bruteforce as bf
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.payload import parse_top_level
 from logtide.operators import contract, enrich, syslog
-from logtide.operators.dedup import deduplicate
+from logtide.operators.dedup import deduplicate, window_verdicts
 from logtide.plans import ingest
 from logtide.plans.flow import ingest_flow
 from logtide.sources.tables import read_table
@@ -183,6 +184,27 @@ def test_deduplicate_with_prior_window(spark):
     assert got == {10: True, 11: False}
 
 
+def test_windows_of_keys_that_return_for_days(spark):
+    rng = random.Random(5)
+    minutes = {"example": [0, 20, 30, 40, 70, 71], "steady": [30 * i for i in range(200)], "once": [3],
+               None: [rng.randrange(6000) for _ in range(400)], "pauses": [0, 59, 61, 90, 91, 500, 530, 531, 2000]}
+    rows = [(i, T0 + dt.timedelta(minutes=m), user, "ts", "/")
+            for i, (user, m) in enumerate((u, m) for u, times in minutes.items() for m in times)]
+    want = set()
+    for user in minutes:
+        opened, number = None, 0
+        for row in sorted((r for r in rows if r[2] == user), key=lambda r: (r[1], r[0])):
+            kept = opened is None or row[1] > opened + dt.timedelta(minutes=30)
+            if kept:
+                opened, number = row[1], number + 1
+            want.add((row[0], not kept, number, opened))
+    df = spark.createDataFrame(rows, "line_id long, received_at timestamp, user_id string, timestamp string, "
+                                     "endpoint string")
+    got = {(r.line_id, r.is_duplicate, r.window_number, r.opened_at.replace(tzinfo=T0.tzinfo))
+           for r in window_verdicts(df).collect()}
+    assert got == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_ingest_matches_row_by_row_model(spark, scale):
     d = data_dir(scale)

@@ -22,6 +22,7 @@ CASES = [
     (events.geo_enrich, events.GEO_ENRICHED_SQL),
     (events.country_traffic_hourly, events.COUNTRY_TRAFFIC_HOURLY_SQL),
     (events.top_talkers_hourly, events.TOP_TALKERS_HOURLY_SQL),
+    (events.summarize_visits, events.VISITS_SQL),
     (events.normalize_requests, events.NORMALIZED_REQUESTS_SQL),
     (scored.score_histogram, scored.SCORE_HISTOGRAM_SQL),
     (scored.consecutive_version_drift, scored.CONSECUTIVE_VERSION_DRIFT_SQL),
