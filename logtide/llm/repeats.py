@@ -24,6 +24,7 @@ from logtide.llm.text import Chunk, SpanHasher, mix, text_chunks
 LENGTH = 50
 GRAM = 25
 PLACE_BITS = 26
+BUCKET_BYTES = 1 << 22  # of text whose anchors one group holds on average; a task's memory is a multiple of it
 SORTED_BYTES = 1 << 21  # of text that one suffix array holds at most, but for a single anchor with more
 
 
@@ -81,13 +82,12 @@ def _anchor_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
         fresh = np.ones(len(key), bool)
         fresh[1:] = (key[1:] != key[:-1]) | (holder[1:] != holder[:-1])
         key, holder = key[fresh], holder[fresh]
-        cuts = np.searchsorted(((key >> np.uint64(40)).astype(np.int64) * buckets) >> 24, np.arange(buckets + 1))
+        found, cuts = np.unique(((key >> np.uint64(40)).astype(np.int64) * buckets) >> 24, return_index=True)
         rows = []
-        for b, low, high in zip(range(buckets), cuts[:-1], cuts[1:], strict=True):
-            if low < high:
-                own, place = np.unique(holder[low:high], return_inverse=True)
-                rows.append((b, key[low:high].view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
-                             place.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32).tobytes(), texts[own].tobytes()))
+        for b, low, high in zip(found.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(key)], strict=bool(len(cuts))):
+            own, place = np.unique(holder[low:high], return_inverse=True)
+            rows.append((b, key[low:high].view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
+                         place.astype(np.uint16 if len(own) <= 1 << 16 else np.uint32).tobytes(), texts[own].tobytes()))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int32()] + [pa.binary()] * 3, strict=True)],
                                              ["bucket", "keys", "places", "names"])
@@ -232,7 +232,6 @@ def find_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id") ->
     maximal byte spans. ``kept`` is null where the text stays whole. Keys are integers. A null text is empty. Rows with
     a null key lose nothing and cost others nothing, and rows that share a key never cost each other anything.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
 
     def describe(chunk: Chunk) -> dict:
@@ -243,6 +242,8 @@ def find_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id") ->
         return {"name": [text_name(x) for x in _texts(chunk)], "packed": [packer.compress(x) for x in _texts(chunk)]}
 
     rows = written(with_text_columns(docs, "text", "n_bytes bigint, name bigint, sha256 string", describe).drop("text"), "texts")
+    size = rows.agg(F.sum("n_bytes")).first()[0] or 0
+    buckets = min(max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES), 1 << 24)
     known = docs.where("doc is not null")
     texts = with_text_columns(known, "text", "name bigint, packed binary", pack).drop("text")
     firsts = written(rows.where(f"doc is not null and n_bytes >= {LENGTH}").groupBy("name").agg(F.min("doc").alias("doc")), "first-copies")
