@@ -146,7 +146,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
 
 
 def _repeated_ranges(bucket: pa.Table) -> pa.Table:
-    """For each text, the ranges [first, last] of starts of strings that an earlier document has."""
+    """The ranges [first, last] of starts of strings that an earlier document has, one a row with its text's name."""
     pieces: dict[tuple[int, bytes], list[bytes]] = {}
     for key, piece, places in zip(*(bucket[c].to_pylist() for c in ("key", "piece", "places")), strict=True):
         pieces.setdefault((key, piece), []).append(places)
@@ -160,11 +160,7 @@ def _repeated_ranges(bucket: pa.Table) -> pa.Table:
         places.append(b"".join(pieces[name]))
         size += len(name[1])
     found.append(_ranges(texts, places))
-    doc, first, last_ = (np.concatenate([x[i] for x in found]) for i in range(3))
-    order = np.argsort(doc, kind="stable")
-    doc, ranges = doc[order], np.stack([first[order], last_[order]], 1)
-    cuts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, int)
-    return pa.table({"name": doc[cuts], "ranges": pa.array([x.tobytes() for x in np.split(ranges, cuts[1:])] if len(cuts) else [], pa.binary())})
+    return pa.table({name: np.concatenate([x[i] for x in found]) for i, name in enumerate(("name", "first", "last"))})
 
 
 def _ranges(texts: list[bytes], places: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -200,10 +196,10 @@ def _ranges(texts: list[bytes], places: list[bytes]) -> tuple[np.ndarray, np.nda
     return holder[:, 2], first[each] + shift, last[each] + shift
 
 
-def merged_spans(ranges: bytes) -> list[tuple[int, int]]:
+def merged_spans(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Byte spans [start, stop) that the strings of the ranges cover, maximal and in order."""
     spans: list[list[int]] = []
-    for first, last in sorted(np.frombuffer(ranges, np.int64).reshape(-1, 2).tolist()):
+    for first, last in sorted(ranges):
         if spans and first <= spans[-1][1]:
             spans[-1][1] = max(spans[-1][1], last + LENGTH)
         else:
@@ -217,7 +213,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows = []
         for name, packed, ranges in zip(*(batch.column(c).to_pylist() for c in ("name", "packed", "ranges")), strict=True):
-            text, spans = unpack.decompress(packed), merged_spans(b"".join(ranges))
+            text, spans = unpack.decompress(packed), merged_spans([(r["first"], r["last"]) for r in ranges])
             edges = [0, *(x for span in spans for x in span), len(text)]
             kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
             rows.append({"name": name, "spans": [{"start": a, "stop": b} for a, b in spans], "kept": kept, "cut_sha256": hashlib.sha256(kept).hexdigest()})
@@ -253,8 +249,8 @@ def find_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id") ->
     shared = written(shared.groupBy("name").agg(F.collect_list("keys").alias("keys")).join(firsts, "name"), "shared-anchors")
     pieces = texts.join(shared, ["doc", "name"]).select("doc", "name", "packed", "keys").mapInArrow(
         lambda b: _pieces(b, buckets), "bucket int, key bigint, piece binary, places binary")
-    ranges = pieces.groupBy("bucket").applyInArrow(_repeated_ranges, "name bigint, ranges binary")
-    ranges = written(ranges.groupBy("name").agg(F.collect_list("ranges").alias("ranges")).join(firsts, "name"), "repeated-ranges")
+    ranges = pieces.groupBy("bucket").applyInArrow(_repeated_ranges, "name bigint, first bigint, last bigint")
+    ranges = written(ranges.groupBy("name").agg(F.collect_list(F.struct("first", "last")).alias("ranges")).join(firsts, "name"), "repeated-ranges")
     cut = texts.join(ranges, ["doc", "name"]).select("name", "packed", "ranges").mapInArrow(
         _cut, "name bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary, cut_sha256 string")
 
