@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from logtide.llm.text import LOWER, Chunk, split_words, text_chunks
 ORDER = 2  # bytes in the longest of the short contexts
 LONG = 5  # bytes in a long context
 HEAD_GRAMS = 1 << 21  # most entries of long contexts that are broadcast
+SLOT_BITS = 23
 HEAD_WORDS = 1 << 19  # words whose counts are broadcast
 SHORT_MASK = np.uint64((1 << 8 * (ORDER + 1)) - 1)
 
@@ -140,10 +142,27 @@ class Head:
     contexts: np.ndarray  # sorted
     escape: np.ndarray
 
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        """For each hash, the place of one gram that has it."""
+        slots = np.zeros(1 << SLOT_BITS, np.int32)
+        slots[_slot(self.grams)] = np.arange(len(self.grams), dtype=np.int32)
+        return slots
+
+    def _find_grams(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_find``; most grams are where their hash points, and only the others take a search."""
+        if not len(self.grams):
+            return _find(self.grams, grams)
+        place = self._slots[_slot(grams)]
+        found = self.grams[place] == grams
+        rest = np.flatnonzero(~found)
+        place[rest], found[rest] = _find(self.grams, grams[rest])
+        return place, found
+
     def costs(self, tries: list[Trie], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 probability of each gram's last byte, and whether its context is not here. There, the
         probability is that of the short contexts alone."""
-        place, found = _find(self.grams, grams)
+        place, found = self._find_grams(grams)
         cost = np.zeros(len(grams))
         cost[found] = self.cost[place[found]]
         rest = np.flatnonzero(~found)
@@ -155,6 +174,10 @@ class Head:
         return cost, absent
 
 
+def _slot(grams: np.ndarray) -> np.ndarray:
+    return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+
+
 def short_costs(tries: list[Trie], grams: np.ndarray) -> np.ndarray:
     """log10 probability of each gram's last byte after the last ``ORDER`` bytes before it."""
     own, place = np.unique(grams & SHORT_MASK, return_inverse=True)
