@@ -14,7 +14,7 @@ from logtide.operators import contract as contract_ops
 from logtide.operators import enrich, syslog
 from logtide.operators.dedup import DEDUP_KEY, deduplicate, window_verdicts
 from logtide.operators.traffic import lane_counts_hourly as lane_counts
-from logtide.plans.flow import contract_verdicts, ingest_flow, quarantine_rows
+from logtide.plans.flow import contract_verdicts, duplicate_letters, ingest_flow, quarantine_rows
 from logtide.session import spread, work_dir
 from logtide.sources import sinks
 from logtide.sources.tables import read_table
@@ -98,16 +98,20 @@ def contract_compliance_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return contract_ops.contract_compliance_hourly(_verdicts(spark, data_dir))
 
 
-def _complete_events(lines: DataFrame) -> DataFrame:
+def _complete_events(lines: DataFrame, *keep: str) -> DataFrame:
     """Arrival and deduplication key of every payload that passes the contract and carries all required keys."""
     verdicts = contract_verdicts(lines).where(F.col("rejection_reason") == "valid")
     complete = verdicts.where(F.size(syslog.missing_keys(F.col("present_keys"))) == 0)
-    return complete.select("line_id", "received_at", *DEDUP_KEY)
+    return complete.select("line_id", "received_at", *DEDUP_KEY, *keep)
 
 
-def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Duplicate verdicts for contract-valid, key-complete payloads."""
-    return deduplicate(_complete_events(_lines(spark, data_dir)))
+def deduplicate_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Duplicate verdicts for contract-valid, key-complete payloads. Duplicates go to the dead letters."""
+    out = out_dir or work_dir(spark, "deduplicate_events")
+    deduplicate(_complete_events(_lines(spark, data_dir), "payload")).write.mode("overwrite").parquet(f"{out}/verdicts")
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    sinks.write_dead_letters(duplicate_letters(verdicts), f"{out}/dead_letters")
+    return verdicts.drop("payload")
 
 
 def dedup_many_windows(spark: SparkSession, data_dir: str) -> DataFrame:

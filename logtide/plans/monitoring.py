@@ -9,6 +9,7 @@ earlier, as a monitor on a five-minute schedule does.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,8 +146,9 @@ def model_decay(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return drift.model_decay(versions, read_table(spark, data_dir, "scored_events"))
 
 
-def health_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """All listing checks at one ``as_of`` as ``(check, severity, value, message)`` rows."""
+def health_report(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """All health checks at one ``as_of`` as ``(check, severity, value, message)`` rows. Records the outcomes that
+    service levels are measured by."""
     listing = _listing(spark, data_dir)
     as_of = _as_of(listing, as_of)
     previous = None if as_of is None else as_of - dt.timedelta(minutes=CHECK_INTERVAL_MINUTES)
@@ -160,7 +162,17 @@ def health_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
         "batch_latency": monitors.batch_latency(listing, as_of).withColumn("value", F.col("latency_seconds")),
         "quality_report_presence": monitors.quality_report_presence(listing, as_of),
         "cost_sentinel": monitors.cost_sentinel(listing, as_of).withColumn("value", F.col("megabytes")),
+        "model_decay": model_decay(spark, data_dir, as_of).withColumn("value", F.col("js_distance")),
+        "anomaly_precision": reviews.anomaly_precision(_reviews(spark, data_dir), as_of).withColumn("value", F.col("precision")),
     }
+    healthy = F.col("severity") == "healthy"
+    outcomes = [
+        monitors.slo_observation(checks["partition_freshness"], "pipeline_freshness", as_of, F.col("fresh")),
+        monitors.slo_observation(checks["contract_compliance"], "contract_compliance", as_of, healthy),
+        monitors.slo_observation(checks["batch_latency"], "spark_batch_latency", as_of, healthy, unless_degraded=True),
+        monitors.slo_observation(checks["anomaly_precision"], "ml_anomaly_precision", as_of, healthy, unless_degraded=True),
+    ]
+    _record(spark, reduce(DataFrame.unionByName, outcomes), out_dir, "health_report")
     return monitors.health_report(checks)
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtide.operators import drift, quality, scoring, traffic
 from logtide.session import work_dir
-from logtide.sources import sinks
+from logtide.sources import audit, sinks
 from logtide.sources.tables import read_table
 
 
@@ -48,7 +51,6 @@ def score_quantile_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_expectations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The expectation suite per scored batch, written as quality reports by hour."""
-    from pyspark.sql import functions as F
     scored = _scored(spark, data_dir)
     report = quality.quality_expectations(scored)
     hours = scored.groupBy("batch_id").agg(F.max("processed_at").alias("__t"))
@@ -57,9 +59,18 @@ def quality_expectations(spark: SparkSession, data_dir: str, out_dir: str | None
     return report
 
 
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch: expectations evaluated, failed share and error-status rule failures."""
-    return quality.quality_summary(quality.quality_expectations(_scored(spark, data_dir)))
+def quality_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per batch: expectations evaluated, failed share and error-status rule failures. The run audit gets the totals."""
+    out, run, scored = out_dir or work_dir(spark, "quality_summary"), uuid.uuid4().hex, _scored(spark, data_dir)
+    source = [audit.dataset_facet("scored_events", scored)]
+    audit.record_run(spark, f"{out}/audit", "quality_summary", run, "START", source)
+    quality.quality_summary(quality.quality_expectations(scored)).write.mode("overwrite").parquet(f"{out}/summary")
+    summary = spark.read.parquet(f"{out}/summary")
+    totals = [F.sum(c).alias(c) for c in ("row_count", "evaluated", "failed", "implication_failures")]
+    metrics = summary.agg(F.count("*").alias("batches"), *totals).first().asDict()
+    audit.record_run(spark, f"{out}/audit", "quality_summary", run, "COMPLETE", source,
+                     [audit.dataset_facet("quality_summary", summary, metrics["batches"])], metrics)
+    return summary
 
 
 def enriched_replay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

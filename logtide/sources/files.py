@@ -7,6 +7,7 @@ These produce the two inputs the monitors work from: a listing
 
 from __future__ import annotations
 
+import re
 import sys
 
 import pandas as pd
@@ -57,6 +58,16 @@ def relative_key(path, datasets: list[str]):
     return F.regexp_extract(path, rf"/(({names})/.*)$", 1)
 
 
+def _open_storage(path: str):
+    """File system and path within it of a file named as Spark names it: a local path, or scheme, host and path."""
+    from pyarrow import fs
+    scheme, host, name = re.fullmatch(r"(?:([a-z][a-z0-9+.-]*):(?://([^/]*))?)?(.*)", path, re.DOTALL).groups()
+    if scheme in (None, "file"):
+        return fs.LocalFileSystem(), name
+    storage, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or 'default'}/")
+    return storage, f"{base.rstrip('/')}{name}"
+
+
 def parquet_footer_columns(paths: DataFrame, path_col: str = "path", datasets: list[str] | None = None) -> DataFrame:
     """One row per column of each Parquet file, read from the file footer only (no data pages).
 
@@ -68,8 +79,8 @@ def parquet_footer_columns(paths: DataFrame, path_col: str = "path", datasets: l
         for pdf in batches:
             rows = []
             for path in pdf[path_col]:
-                local = path[len("file:"):] if path.startswith("file:") else path
-                meta = pq.read_metadata(local)
+                storage, name = _open_storage(path)
+                meta = pq.read_metadata(name, filesystem=storage)
                 for field in meta.schema.to_arrow_schema():
                     rows.append((path, field.name, _type_name(field.type), meta.num_rows))
             yield pd.DataFrame(rows, columns=["key", "column_name", "type_name", "records"])
@@ -78,3 +89,19 @@ def parquet_footer_columns(paths: DataFrame, path_col: str = "path", datasets: l
     if datasets:
         footers = footers.withColumn("key", relative_key(F.col("key"), datasets))
     return footers
+
+
+def footers_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Files, rows and column types of each arrival hour of a partitioned Parquet table, from file footers only.
+
+    Where files of an hour disagree on a column's type, the alphabetically first type is given.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+             .load(root).select("path"))
+    hour = ["year", "month", "day", "hour"]
+    footers = parquet_footer_columns(files).withColumns({p: F.regexp_extract("key", f"/{p}=([^/]*)/", 1) for p in hour})
+    sizes = (footers.groupBy(*hour, "key").agg(F.max("records").alias("records"))
+             .groupBy(*hour).agg(F.count("*").alias("files"), F.sum("records").alias("rows")))
+    types = (footers.groupBy(*hour, "column_name").agg(F.min("type_name").alias("type_name"))
+             .groupBy(*hour).agg(F.map_from_entries(F.collect_list(F.struct("column_name", "type_name"))).alias("columns")))
+    return sizes.join(types, hour)

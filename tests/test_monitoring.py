@@ -151,14 +151,20 @@ def test_default_time_is_utc_in_any_driver_time_zone(spark, monkeypatch):
         time.tzset()
 
 
-def test_health_report_stacks_every_check(spark):
+def test_health_report_stacks_every_check(spark, out_dir):
     from conftest import data_dir
 
     from logtide.plans import monitoring
-    rows = monitoring.health_report(spark, data_dir("sf0.001")).collect()
+    rows = monitoring.health_report(spark, data_dir("sf0.001"), out_dir=out_dir).collect()
     assert sorted(r.check for r in rows) == sorted([
         "ingestion_health", "partition_freshness", "schema_drift", "contract_compliance", "batch_latency",
-        "quality_report_presence", "cost_sentinel"])
+        "quality_report_presence", "cost_sentinel", "model_decay", "anomaly_precision"])
+    recorded = {r.slo_name: r.success for r in spark.read.parquet(f"{out_dir}/slo_observations").collect()}
+    by_name = {r.check: r.severity for r in rows}
+    assert recorded["contract_compliance"] == (by_name["contract_compliance"] == "healthy")
+    assert {"pipeline_freshness", "contract_compliance"} <= set(recorded)
+    for slo, check in (("spark_batch_latency", "batch_latency"), ("ml_anomaly_precision", "anomaly_precision")):
+        assert (slo in recorded) == (by_name[check] != "degraded")
     assert {r.severity for r in rows} <= {"healthy", "degraded", "critical"}
     assert all(r.message.startswith("{") for r in rows)
 

@@ -63,3 +63,30 @@ def test_inventory_and_footers_of_written_files(spark, out_dir):
     assert {r.key for r in footers.collect()} == set(keys)
     drift = monitors.schema_drift(inventory, footers, dt.datetime(2100, 1, 1)).collect()
     assert drift and all(list(r.missing) == ["country"] and "t" in r.added and r.drifted for r in drift)
+
+
+def test_footers_by_hour_read_files_whose_folder_has_a_space(spark, out_dir):
+    from logtide.sources.files import footers_by_hour
+    rows = spark.createDataFrame([(1, "a", "2026", "11", "02", "01"), (2, None, "2026", "11", "02", "01"), (3, "c", "2026", "11", "02", "10")],
+                                 "n int, t string, year string, month string, day string, hour string")
+    root = f"file:{out_dir}/landed \u00e9"
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").partitionBy("year", "month", "day", "hour").parquet(root)
+    found = {r.hour: (r.files, r.rows, r.columns) for r in footers_by_hour(spark, root).collect()}
+    types = {"n": "int32", "t": "string"}
+    assert found == {"01": (2, 4, types), "10": (2, 2, types)}
+
+
+def test_duplicates_and_quality_runs_leave_their_records(spark, out_dir):
+    from conftest import data_dir
+
+    from logtide.plans import ingest, scored
+    from logtide.sources import audit, sinks
+    verdicts = ingest.deduplicate_events(spark, data_dir("sf0.001"), out_dir=out_dir)
+    letters = sinks.read_dead_letters(spark, f"{out_dir}/dead_letters")
+    expected = sorted(r.line_id for r in verdicts.where("is_duplicate").collect())
+    assert expected and sorted(r.line_id for r in letters.collect()) == expected
+    assert letters.where("stage = 'duplicate' and payload like '{%'").count() == len(expected)
+    summary = scored.quality_summary(spark, data_dir("sf0.001"), out_dir=out_dir)
+    runs = {r.event_type: r for r in audit.read_audit(spark, f"{out_dir}/audit").collect()}
+    assert set(runs) == {"START", "COMPLETE"} and f'"batches": {summary.count()}' in runs["COMPLETE"].metrics
