@@ -94,3 +94,14 @@ def test_bundles_learn_from_every_row(spark):
     frame = jobs._engineered(spark, data_dir("sf0.001"))
     _, assembled = jobs._training_frame(frame, hold_out=False)
     assert assembled.where("held_out").count() == 0 and assembled.count() == frame.count()
+
+
+def test_latency_model_ranks_slow_held_out_requests_higher(spark):
+    from conftest import data_dir
+
+    from logtide.plans import models
+    rows = models.train_latency_regressor(spark, data_dir("sf0.01")).where("held_out and response_time_ms is not null").toPandas()
+    slow, rank = rows.response_time_ms > 1000, rows.predicted_latency.rank()
+    n_slow, n_other = slow.sum(), (~slow).sum()
+    area = (rank[slow].sum() - n_slow * (n_slow + 1) / 2) / (n_slow * n_other)
+    assert n_slow >= 30 and area >= 0.75
