@@ -9,6 +9,7 @@ work spreads over any number of tasks.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from logtide.llm.batches import with_text_columns
 from logtide.llm.text import Chunk
@@ -29,9 +31,25 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens=dict(added))
+
+
+@lru_cache(maxsize=2)
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+def token_ids(text: str, ranks: bytes, added: tuple[tuple[str, int], ...], definition: str) -> np.ndarray:
+    """Ids of a text; an added token that it spells out is one id.
+
+    The fast encoder gives up on runs of about a million spaces. Such texts go to the slower one, which gives the same ids.
+    """
+    try:
+        return _encoding(ranks, added).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 class RoomTree:
@@ -71,17 +89,21 @@ def cut_into_pieces(docs: DataFrame, *, text: str = "text", key: str = "doc_id",
                     vocabulary: str | None = None, with_ids: bool = True) -> DataFrame:
     """Tokenise whole documents, close each with ``end_id``, and cut them into pieces of at most ``capacity`` ids.
 
-    ``vocabulary`` is a file of byte-level BPE ranks; by default ``byte_bpe_50k.tiktoken`` in $TOKENIZER_DIR.
-    A null text gives just the closing id.
+    ``vocabulary`` is a file of byte-level BPE ranks; by default ``byte_bpe_50k.tiktoken`` in $TOKENIZER_DIR. The
+    tokenizer's JSON file, which lists the added tokens, lies beside it under the same name. A null text gives
+    just the closing id.
     """
-    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(vocabulary, "rb") as ranks, open(f"{os.path.splitext(vocabulary)[0]}.json", encoding="utf-8") as definition:
+        files = ranks.read(), definition.read()
+    added = tuple((token["content"], token["id"]) for token in json.loads(files[1])["added_tokens"])
+    shared = docs.sparkSession.sparkContext.broadcast((files[0], added, files[1]))
 
     def compute(chunk: Chunk) -> dict:
-        encoding, out = _encoding(ranks.value), []
+        out = []
         for start, length in zip(chunk.starts.tolist(), chunk.lengths.tolist(), strict=True):
             own = chunk.data[start:start + length].tobytes().decode("utf-8", "replace")
-            ids = np.append(encoding.encode_to_numpy(own), np.uint32(end_id)).astype("<u4")
+            ids = np.append(token_ids(own, *shared.value), np.uint32(end_id)).astype("<u4")
             out.append([{"start": at, "length": len(part := ids[at:at + capacity]), "ids_crc32": zlib.crc32(part.tobytes()),
                          "doc_tokens": len(ids)} | ({"ids": part.astype(np.int32)} if with_ids else {})
                         for at in range(0, len(ids), capacity)])
