@@ -3,7 +3,8 @@
 A word's embedding is the sum of hashed vectors for the word and its first 4, 5 and 6 bytes, so that
 unseen endings of an insult still count. Filters one, two and three words wide slide over the whole
 text; the largest response of each, wherever it stands, feeds a logistic output. The network is trained
-with numpy on a bounded sample of labelled rows and then runs inside Spark tasks.
+with numpy on a bounded sample of labelled rows and then runs inside Spark tasks. Decision thresholds come from
+its scores of all other labelled rows.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ BUCKET_BITS = 18
 PREFIXES = (4, 5, 6)
 WIDTHS = (1, 2, 3)
 DECISION = 0.3  # the score at which the overall decision turns
+STEPS = 256  # of a logit, to count equal scores when thresholds are placed
 
 
 @dataclass
@@ -88,35 +90,28 @@ def _log_odds(texts: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return (np.clip(np.log(rates[1] / rates[0]), -3, 3) * evidence).astype(np.float32)
 
 
-def _best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """Midway between the two neighbouring scores where a cut gives the best F1."""
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + labels.sum())
+def _best_threshold(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
+    """Midway between the two neighbouring scores where a cut gives the best F1; a row counts ``weights`` times."""
+    values, place = np.unique(-scores, return_inverse=True)
+    hits = np.cumsum(np.bincount(place, weights * labels))
+    f1 = 2 * hits / (np.cumsum(np.bincount(place, weights)) + hits[-1])
     best = int(np.flatnonzero(f1 == f1.max())[-1])
-    low = scores[order[best + 1]] if best + 1 < len(order) else scores[order[best]] - 1
-    return float((scores[order[best]] + low) / 2)
+    low = values[best + 1] if best + 1 < len(values) else values[best] + 1
+    return float(-(values[best] + low) / 2)
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, languages: list[str | None], *, dims: int = 8, filters: int = 8,
-          epochs: int = 6, rate: float = 0.01, least_calibrated: int = 20, seed: int = 7) -> ToxicityModel:
-    """Fit the network on word buckets; every fourth text is kept aside to place the decision thresholds.
-
-    A language with fewer than ``least_calibrated`` toxic texts among those uses the overall threshold.
-    Without labelled texts of both kinds the model gives every text a score of 0.
-    """
+def train(texts: list[np.ndarray], labels: np.ndarray, *, dims: int = 8, filters: int = 8, epochs: int = 6, rate: float = 0.01,
+          seed: int = 7) -> ToxicityModel:
+    """Fit the network on word buckets. Without texts of both labels the model gives every text a score of 0."""
     rng = np.random.default_rng(seed)
     model = ToxicityModel(rng.normal(0, 0.02, (1 << BUCKET_BITS, dims)).astype(np.float32),
                           {w: rng.normal(0, 0.2, (w * dims, filters)).astype(np.float32) for w in WIDTHS},
                           {w: np.zeros(filters, np.float32) for w in WIDTHS},
                           rng.normal(0, 0.1, len(WIDTHS) * filters).astype(np.float32), -40.0)
-    held = np.arange(len(labels)) % 4 == 3
-    if len(labels) == 0 or len(np.unique(labels[~held])) < 2 or not labels[held].any():
-        held = np.zeros(len(labels), bool)
     if len(np.unique(labels)) < 2:
         return model
-    fit = np.flatnonzero(~held)
-    model.embeddings[:, 0] = _log_odds([texts[i] for i in fit], labels[fit])
+    fit = np.arange(len(labels))
+    model.embeddings[:, 0] = _log_odds(texts, labels)
     for width in WIDTHS:  # the first half of the filters starts as detectors of that evidence
         model.filters[width][::dims, :filters // 2] = np.abs(model.filters[width][::dims, :filters // 2]) + 0.3 / width
     model.output[np.arange(len(WIDTHS) * filters) % filters < filters // 2] = 0.2
@@ -175,39 +170,71 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: list[str | Non
             squares[own] += (total * total).mean(1)
             model.embeddings[own] -= 0.05 * total / np.sqrt(squares[own] + 1e-8)[:, None]
     model.offset = float(offset[0])
-    judged = np.flatnonzero(held) if held.any() else np.arange(len(labels))
-    found = np.concatenate([logits(model, texts[i], np.array([len(texts[i])])) for i in judged])
+    return model
+
+
+def place_thresholds(model: ToxicityModel, docs: DataFrame, known: DataFrame, fitted: DataFrame, *, text: str, key: str, language: str,
+                     least_calibrated: int = 20) -> None:
+    """Set the decision thresholds where they give the best F1 over all labelled rows.
+
+    Rows that the network was fitted on would look too easy, so the others stand in for them: each class weighs as
+    much as it has rows in all. Only if no toxic or no other row is left are the fitted ones judged too. A language with fewer
+    than ``least_calibrated`` toxic rows uses the overall threshold.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def compute(chunk: Chunk) -> dict:
+        return {"_score": np.rint(np.clip(logits(shared.value, *word_features(chunk)), -40, 40) * STEPS) / STEPS}
+
+    texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(language).alias("_language"), F.col(text).alias("_score"))
+    scored = with_text_columns(texts, "_score", "_score double", compute).join(known.withColumnRenamed(key, "_key"), "_key")
+    marked = scored.join(F.broadcast(fitted.select(F.col(key).alias("_key"), F.lit(True).alias("_fitted")).distinct()), "_key", "left")
+    rows = marked.groupBy("_language", "_label", F.col("_fitted").isNotNull().alias("_fitted"), "_score").agg(F.count("*").alias("n")).toArrow()
+    scores, toxic, seen, times = (rows.column(c).to_numpy() for c in ("_score", "_label", "_fitted", "n"))
+    toxic, languages = toxic.astype(np.int64), np.array(rows.column("_language").to_pylist(), object)
+    judged = ~seen.astype(bool)
+    if len(np.unique(toxic[judged])) < 2:
+        judged[:] = True
+    weights = times * np.array([times[toxic == k].sum() / times[judged & (toxic == k)].sum() for k in (0, 1)])[toxic]
     shift = float(np.log(DECISION / (1 - DECISION)))
-    overall = _best_threshold(found, labels[judged])
+    overall = _best_threshold(scores[judged], toxic[judged], weights[judged])
     model.offset += shift - overall
-    for language in sorted({x for x in languages if x is not None}):
-        own = np.array([languages[i] == language for i in judged])
-        if labels[judged][own].sum() >= least_calibrated:
-            cut = _best_threshold(found[own], labels[judged][own])
-            model.thresholds[language] = float(sigmoid(np.array(cut + shift - overall)))
-    return model
+    for name in sorted({x for x in languages if x is not None}):
+        own = judged & (languages == name)
+        if (times * toxic)[own].sum() >= least_calibrated:
+            cut = _best_threshold(scores[own], toxic[own], weights[own])
+            model.thresholds[name] = float(sigmoid(np.array(cut + shift - overall)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, text: str = "text", key: str = "doc_id", label: str = "toxic",
                  language: str = "lang", most_per_class: int = 3000) -> ToxicityModel:
     """Train on at most ``most_per_class`` labelled rows of each class, drawn by a hash of their key.
 
+    Every fourth of these is kept aside. It and all labelled rows that were not drawn place the decision thresholds.
     Rows with a null key or label are no training rows. Whole texts are hashed in Spark tasks; only word
-    buckets of the sample reach the driver.
+    buckets of the sample and counts of equal scores reach the driver.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).alias("_label"))
     drawn = [known.where(F.col("_label") == k).orderBy(F.xxhash64(key), key).limit(most_per_class) for k in (0, 1)]
-    chosen = docs.select(key, text, F.col(language).alias("_language")).join(F.broadcast(drawn[0].unionAll(drawn[1])), key)
+    chosen = docs.select(key, text).join(F.broadcast(drawn[0].unionAll(drawn[1])), key)
 
     def compute(chunk: Chunk) -> dict:
         buckets, counts = word_features(chunk)
         return {"_buckets": [x.tobytes() for x in np.split(buckets, np.cumsum(counts)[:-1])]}
 
-    rows = with_text_columns(chosen, text, "_buckets binary", compute).select("_label", "_language", "_buckets", key).toArrow()
+    rows = with_text_columns(chosen, text, "_buckets binary", compute).select("_label", "_buckets", key).toArrow()
     order = np.argsort(rows.column(key).to_numpy(), kind="stable")
     rows = rows.take(np.random.default_rng(1).permutation(order))
     texts = [np.frombuffer(x, np.int32).reshape(-1, 1 + len(PREFIXES)) for x in rows.column("_buckets").to_pylist()]
-    return train(texts, rows.column("_label").to_numpy().astype(np.int64), rows.column("_language").to_pylist())
+    classes = rows.column("_label").to_numpy().astype(np.int64)
+    if len(np.unique(classes)) < 2:
+        return train(texts, classes)
+    fit = np.flatnonzero(np.arange(len(classes)) % 4 != 3)
+    if len(np.unique(classes[fit])) < 2:
+        fit = np.arange(len(classes))
+    model = train([texts[i] for i in fit], classes[fit])
+    place_thresholds(model, docs, known, docs.sparkSession.createDataFrame(rows.select([key]).take(fit)), text=text, key=key, language=language)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text", language: str | None = None) -> DataFrame:
