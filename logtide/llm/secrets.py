@@ -1,7 +1,7 @@
 """Finding credentials in text: three fixed patterns, plus strings that look random.
 
 Beside assignments to secret-like names, cloud access keys and long hexadecimal strings, a candidate
-string is a secret if some window of it has a high Shannon entropy for its class of characters. The
+string, or a hexadecimal run in it, is a secret if some window has a high Shannon entropy for its class of characters. The
 entropy of a sliding window is updated from its character counts as one character enters and one leaves.
 An allow-list holds back strings that only look random.
 """
@@ -25,16 +25,19 @@ ASSIGN_HINT = re.compile(r"passw|secret|token|api_?key", re.ASCII | re.IGNORECAS
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+HEX_RUN = re.compile(r"[0-9a-f]{20,}|[0-9A-F]{20,}")
 
-#: Least entropy in bits of a window, by the class of characters that the whole candidate fits in.
-#: A window of 20 characters has at most 4.3 bits.
-ENTROPY = {"hexadecimal": 3.0, "mixed": 3.7}
+#: Least entropy in bits of a window, by the class of characters that the whole string fits in.
+#: A window of 20 characters has at most 4.3 bits. Of random strings of 32 characters, fewer than one in a hundred stay below.
+ENTROPY = {"hexadecimal": 3.0, "lower": 3.5, "upper": 3.4, "mixed": 3.7}
 
 #: Strings that are no secrets, however random they look.
 ALLOWED = (
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",  # UUIDs
     r"[A-Za-z]+([/_=-]+[A-Za-z]+)*[/_=-]*",  # words joined by signs
     r"[0-9/_=+-]+",  # numbers, dates and rules
+    r"(?:[a-z]*[0-9]*|[0-9]+[a-z]{1,2})(?:[/_=+-](?:[a-z]*[0-9]*|[0-9]+[a-z]{1,2}))+",  # words and numbers joined by signs
+    r"(?:[A-Z]*[0-9]*|[0-9]+[A-Z]{1,2})(?:[/_=+-](?:[A-Z]*[0-9]*|[0-9]+[A-Z]{1,2}))+",
     r"(?i:.*(example|sample|placeholder|dummy|changeme|x{6}|0123456789|abcdefgh).*)",
 )
 
@@ -73,30 +76,39 @@ def window_entropy(text: str, window: int) -> float:
 
 
 def character_class(text: str) -> str | None:
-    """``hexadecimal``, ``mixed`` (letters of both cases and digits), or None for anything more regular."""
-    digits = any("0" <= c <= "9" for c in text)
-    if digits and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
+    """``hexadecimal``, ``lower``, ``upper`` or ``mixed`` by the letters beside digits, or None without digits."""
+    if not any("0" <= c <= "9" for c in text):
+        return None
+    if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text):
         return "hexadecimal"
-    return "mixed" if digits and text.lower() != text != text.upper() else None
+    return "lower" if text == text.lower() else "upper" if text == text.upper() else "mixed"
+
+
+def looks_random(text: str, rule: EntropyRule, allowed: re.Pattern | None) -> bool:
+    """Whether a string that is not allowed has a window with enough entropy for its class."""
+    kind = character_class(text)
+    return kind is not None and not (allowed and allowed.fullmatch(text)) and window_entropy(text, rule.window) >= rule.least_bits[kind]
 
 
 def find_secrets(text: str, rule: EntropyRule, allowed: re.Pattern | None) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of every secret in code points, sorted by start, then in the order of KINDS."""
+    """(start, end, kind) of every secret in code points, sorted by start, then in the order of KINDS.
+
+    Entropy is tested on what the fixed patterns leave uncovered.
+    """
     spans = []
     if ASSIGN_HINT.search(text):
         spans += [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "AKIA" in text:
         spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    fixed = list(spans)
-    for m in CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind is None or allowed is not None and allowed.fullmatch(m[0]):
-            continue
-        if any(start < m.end() and m.start() < end for start, end, _ in fixed):
-            continue  # already covered by a fixed pattern
-        if window_entropy(m[0], rule.window) >= rule.least_bits[kind]:
-            spans.append((m.start(), m.end(), "entropy"))
+    at = 0
+    for start, end, _ in [*sorted(spans), (len(text), len(text), "")]:
+        for m in CANDIDATE.finditer(text, at, max(at, start)):
+            if allowed and allowed.fullmatch(m[0]):
+                continue
+            if any(looks_random(own, rule, allowed) for own in (m[0], *HEX_RUN.findall(m[0]))):
+                spans.append((m.start(), m.end(), "entropy"))
+        at = max(at, end)
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
