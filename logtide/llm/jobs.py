@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logtide.llm.batches import crc_fold, table
 from logtide.llm.decontamination import find_passages, hit_words
+from logtide.llm.infill import fill_in_middle, restored
 from logtide.llm.jaccard import near_duplicates
 from logtide.llm.language import fit_languages, identify_languages
 from logtide.llm.packing import pack_documents
@@ -16,6 +17,7 @@ from logtide.llm.ppm import score_texts
 from logtide.llm.quality import fit_quality, rate_quality
 from logtide.llm.repeats import find_repeats
 from logtide.llm.secrets import scan_secrets
+from logtide.llm.simhash import simhash_groups
 from logtide.llm.toxicity import DECISION, fit_toxicity, score_toxicity
 from logtide.llm.warc import assemble_captures, read_records, write_archives
 from logtide.session import checkpoint_root
@@ -103,3 +105,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_repeats(table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How is each document cut and rearranged to train filling in the middle? With digests of its new text and of the text rebuilt from it."""
+    made = fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents have SimHash fingerprints at most two bits apart, directly or by way of others?"""
+    found = simhash_groups(table(spark, data_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
