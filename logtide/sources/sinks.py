@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +39,16 @@ def _range_spread(df: DataFrame, keys: list) -> DataFrame:
     return df.repartitionByRange(*keys)
 
 
+def _counted(df: DataFrame, rows: Observation | None) -> DataFrame:
+    return df if rows is None else df.observe(rows, F.count(F.lit(1)).alias("rows"))
+
+
 def write_hour_partitioned(df: DataFrame, path: str, time_col: str | None = None, batch_id: int | None = None,
-                           fmt: str = "parquet") -> None:
-    """Write ``df`` under ``year=/month=/day=/hour=`` (from ``time_col`` when given) and ``batch_id=``."""
+                           fmt: str = "parquet", rows: Observation | None = None) -> None:
+    """Write ``df`` under ``year=/month=/day=/hour=`` (from ``time_col`` when given) and ``batch_id=``.
+
+    ``rows`` counts what is written, on the way to the files.
+    """
     out = df
     if time_col is not None:
         # The hash splits rows that share one time, as all rows of a micro-batch may.
@@ -53,7 +60,7 @@ def write_hour_partitioned(df: DataFrame, path: str, time_col: str | None = None
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         parts.append("batch_id")
-    writer = _dynamic(out.write.partitionBy(*parts)).format(fmt)
+    writer = _dynamic(_counted(out, rows).write.partitionBy(*parts)).format(fmt)
     if fmt == "json":
         writer = writer.option("timestampFormat", JSON_TIMESTAMP_FORMAT).option("ignoreNullFields", "false")
     writer.save(path)
@@ -99,14 +106,14 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
             .json(path).select(*QUARANTINE_SCHEMA.fieldNames()))
 
 
-def write_dead_letters(df: DataFrame, path: str, batch_id: int | None = None) -> None:
+def write_dead_letters(df: DataFrame, path: str, batch_id: int | None = None, rows: Observation | None = None) -> None:
     """Write dead letters partitioned by stage (a handful of values, so each task writes few files)."""
     out = df
     parts = ["stage"]
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
         parts.append("batch_id")
-    _dynamic(out.write.partitionBy(*parts)).parquet(path)
+    _dynamic(_counted(out, rows).write.partitionBy(*parts)).parquet(path)
 
 
 DEAD_LETTER_SCHEMA = T.StructType([

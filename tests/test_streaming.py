@@ -1,12 +1,17 @@
 """Streams: restart from checkpoints, idempotent replays and watermarked windows."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from conftest import data_dir
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logtide.plans.flow import ingest_flow
+from logtide.sources import sinks
+from logtide.sources.audit import read_audit
 from logtide.sources.tables import read_table
 from logtide.streaming import ingest, tail, windows
 
@@ -74,6 +79,41 @@ def test_ingest_batch_replay_replaces_output(spark, tmp_path):
     assert landed.count() == ingest_flow(lines, ranges).landed.count()
 
 
+def ingested(spark, out):
+    """All rows of the three ingest tables, without the time they were processed at."""
+    landed = ingest.read_landed(spark, out).drop("processed_at")
+    tables = (landed, sinks.read_quarantine(spark, f"{out}/quarantine"), sinks.read_dead_letters(spark, f"{out}/dead_letters"))
+    return [sorted(map(str, t.collect())) for t in tables]
+
+
+def test_ingest_stopped_at_every_step_loses_and_repeats_nothing(spark, tmp_path):
+    src, staging = tmp_path / "incoming", tmp_path / "staging"
+    src.mkdir()
+    staging.mkdir()
+    paths = split_log_lines(data_dir("odd"), str(staging), 3)
+    ranges = read_table(spark, data_dir("odd"), "geo_ranges")
+    stopped, plain = str(tmp_path / "stopped"), str(tmp_path / "plain")
+    for number, p in enumerate(paths):
+        os.link(p, src / os.path.basename(p))
+        for step in ("raw", "quarantine", "dead_letters", "state") if number == 1 else ():
+            def stop(table, batch_id, step=step):
+                if table == step:
+                    raise InterruptedError(step)
+
+            with pytest.raises(StreamingQueryException, match=f"InterruptedError: {step}"):
+                ingest.run_ingest_stream(spark, str(src), ranges, stopped, on_stored=stop)
+        ingest.run_ingest_stream(spark, str(src), ranges, stopped)
+    ingest.run_ingest_stream(spark, str(src), ranges, plain, max_files_per_trigger=1)
+    assert ingested(spark, stopped) == ingested(spark, plain)
+    assert sorted(os.listdir(f"{plain}/_dedup_state")) == ["batch_id=1", "batch_id=2"]
+
+    runs = read_audit(spark, f"{stopped}/audit")
+    assert {r.event_type: r["count"] for r in runs.groupBy("event_type").count().collect()} == {"START": 7, "COMPLETE": 4}
+    done = [json.loads(r.outputs) for r in read_audit(spark, f"{plain}/audit").where("event_type = 'COMPLETE'").collect()]
+    totals = [sum(t["rows"] for run in done for t in run if t["name"] == name) for name in ("raw", "quarantine", "dead_letters")]
+    assert totals == [len(rows) for rows in ingested(spark, plain)]
+
+
 def test_watermarked_windows_emit_closed_windows_once(spark, tmp_path):
     d = data_dir("sf0.001")
     out = str(tmp_path / "w")
