@@ -160,10 +160,11 @@ def attach_window_features(events: DataFrame) -> DataFrame:
     })
 
 
+WINDOW_FEATURES = ["req_per_minute_per_ip", "error_rate_5min", "avg_latency_15min"]
 FEATURE_COLUMNS = [
     "timestamp", "event_time", "http_method", "endpoint", "status_code", "response_time_ms", "user_id",
     "ip", "is_bot", "hour_of_day", "day_of_week", "is_weekend", "is_server_error",
-    "req_per_minute_per_ip", "error_rate_5min", "avg_latency_15min",
+    *WINDOW_FEATURES,
 ]
 
 

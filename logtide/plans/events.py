@@ -115,16 +115,16 @@ def normalize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.normalize_requests(read_table(spark, data_dir, "http_requests"))
 
 
-def score_batch(raw: DataFrame, out_dir: str, batch_id: int = 0, sample_rate: float = 1.0) -> DataFrame:
+def score_batch(raw: DataFrame, out_dir: str, batch_id: int = 0, sample_rate: float = 1.0, extra: tuple[str, ...] = ()) -> DataFrame:
     """Heuristic scoring of one batch of raw events with its three sinks.
 
     Writes the enriched rows partitioned by the hour the batch is first processed
     in and the batch id, the alerts keyed by replay-safe ids, and the batch's
     quality report. All writes replace what an earlier run of the same batch
-    wrote, also in a later hour. Returns the scored rows.
+    wrote, also in a later hour. ``extra`` names further columns to keep. Returns the scored rows.
     """
     processed = F.lit(sinks.processing_time(raw.sparkSession, out_dir, batch_id)).cast("timestamp")
-    carried = ("session_id", "country", "is_vpn")
+    carried = ("session_id", "country", "is_vpn", *extra)
     feats = features.engineer_features(raw, sample_rate=sample_rate, extra=carried)
     scored = scoring.score_heuristic(feats).persist()
     try:

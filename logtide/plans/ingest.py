@@ -17,6 +17,7 @@ from logtide.operators.traffic import lane_counts_hourly as lane_counts
 from logtide.plans.flow import contract_verdicts, duplicate_letters, ingest_flow, quarantine_rows
 from logtide.session import spread, work_dir
 from logtide.sources import sinks
+from logtide.sources.quarantine import read_quarantine
 from logtide.sources.tables import read_table
 
 PARSE_KEEP = ("line_id", "received_at")
@@ -124,7 +125,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "quarantine_rejects")
     path = f"{out}/quarantine"
     sinks.write_hour_partitioned(quarantine_rows(contract_verdicts(_lines(spark, data_dir))), path, fmt="json")
-    return sinks.read_quarantine(spark, path)
+    return read_quarantine(spark, path)
 
 
 def dead_letters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

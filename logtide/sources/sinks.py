@@ -17,10 +17,6 @@ from pyspark.sql import types as T
 from logtide.functions.columns import hour_partition_values
 from logtide.sources.tables import HOUR_PARTITIONS
 
-VIOLATIONS = T.ArrayType(T.StructType([T.StructField("field", T.StringType()),
-                                       T.StructField("reason", T.StringType())]))
-
-
 # Microsecond timestamps in JSON files (the default format keeps only milliseconds).
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -88,22 +84,10 @@ def _read_text_partitions(spark: SparkSession, path: str, fmt: str) -> DataFrame
     return spark.read.format(fmt).schema(schema).load(path)
 
 
-QUARANTINE_SCHEMA = T.StructType([
-    T.StructField("line_id", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("payload", T.StringType()),
-    T.StructField("rejection_reason", T.StringType()),
-    T.StructField("violations", VIOLATIONS),
-    T.StructField("year", T.StringType()),
-    T.StructField("month", T.StringType()),
-    T.StructField("day", T.StringType()),
-    T.StructField("hour", T.StringType()),
-])
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(QUARANTINE_SCHEMA).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-            .json(path).select(*QUARANTINE_SCHEMA.fieldNames()))
+def append_hour_partitioned(df: DataFrame, path: str, batch_id: int) -> None:
+    """Add rows that carry their hour to an hour-partitioned table, next to all that it holds."""
+    out = _range_spread(df, [*HOUR_PARTITIONS, F.xxhash64(*df.columns)]).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    out.write.mode("append").partitionBy(*HOUR_PARTITIONS, "batch_id").parquet(path)
 
 
 def write_dead_letters(df: DataFrame, path: str, batch_id: int | None = None, rows: Observation | None = None) -> None:

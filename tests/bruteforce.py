@@ -175,7 +175,7 @@ def ip_number(ip):
     return int(ipaddress.IPv4Address(ip))
 
 
-def ingest(lines, ranges):
+def ingest(lines, ranges, waived=()):
     """Outcome per line row: ('landed', row) / ('quarantine', reason) / ('dead', stage, reason)."""
     ordered = sorted(range(len(lines)), key=lambda i: (lines[i]["received_at"], lines[i]["line_id"]))
     outcome = {}
@@ -194,7 +194,7 @@ def ingest(lines, ranges):
             outcome[i] = ("dead", "parse", "malformed_json")
             continue
         v = violations(rec)
-        if v:
+        if any(f"{a}:{b}" not in waived for a, b in v):
             outcome[i] = ("quarantine", ";".join(f"{a}:{b}" for a, b in v))
             continue
         missing = [k for k in REQUIRED if k not in present]

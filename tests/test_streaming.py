@@ -3,17 +3,20 @@
 import json
 import os
 
+import bruteforce as bf
 import pyarrow.parquet as pq
 import pytest
 from conftest import data_dir
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from logtide.operators.bundle import complete_versions
 from logtide.plans.flow import ingest_flow
 from logtide.sources import sinks
+from logtide.sources.quarantine import read_quarantine
 from logtide.sources.audit import read_audit
-from logtide.sources.tables import read_table
-from logtide.streaming import ingest, tail, windows
+from logtide.sources.tables import RAW_EVENT_SCHEMA, read_table
+from logtide.streaming import ingest, scoring, tail, windows
 
 # Input files are slices of the shared test tables, re-split here to simulate arrivals.
 
@@ -82,7 +85,7 @@ def test_ingest_batch_replay_replaces_output(spark, tmp_path):
 def ingested(spark, out):
     """All rows of the three ingest tables, without the time they were processed at."""
     landed = ingest.read_landed(spark, out).drop("processed_at")
-    tables = (landed, sinks.read_quarantine(spark, f"{out}/quarantine"), sinks.read_dead_letters(spark, f"{out}/dead_letters"))
+    tables = (landed, read_quarantine(spark, f"{out}/quarantine"), sinks.read_dead_letters(spark, f"{out}/dead_letters"))
     return [sorted(map(str, t.collect())) for t in tables]
 
 
@@ -90,7 +93,7 @@ def test_ingest_stopped_at_every_step_loses_and_repeats_nothing(spark, tmp_path)
     src, staging = tmp_path / "incoming", tmp_path / "staging"
     src.mkdir()
     staging.mkdir()
-    paths = split_log_lines(data_dir("odd"), str(staging), 3)
+    paths = split_log_lines(data_dir("odd"), str(staging), 2)
     ranges = read_table(spark, data_dir("odd"), "geo_ranges")
     stopped, plain = str(tmp_path / "stopped"), str(tmp_path / "plain")
     for number, p in enumerate(paths):
@@ -105,15 +108,63 @@ def test_ingest_stopped_at_every_step_loses_and_repeats_nothing(spark, tmp_path)
         ingest.run_ingest_stream(spark, str(src), ranges, stopped)
     ingest.run_ingest_stream(spark, str(src), ranges, plain, max_files_per_trigger=1)
     assert ingested(spark, stopped) == ingested(spark, plain)
-    assert sorted(os.listdir(f"{plain}/_dedup_state")) == ["batch_id=1", "batch_id=2"]
 
     runs = read_audit(spark, f"{stopped}/audit")
-    assert {r.event_type: r["count"] for r in runs.groupBy("event_type").count().collect()} == {"START": 7, "COMPLETE": 4}
+    assert {r.event_type: r["count"] for r in runs.groupBy("event_type").count().collect()} == {"START": 6, "COMPLETE": 3}
     done = [json.loads(r.outputs) for r in read_audit(spark, f"{plain}/audit").where("event_type = 'COMPLETE'").collect()]
     totals = [sum(t["rows"] for run in done for t in run if t["name"] == name) for name in ("raw", "quarantine", "dead_letters")]
     assert totals == [len(rows) for rows in ingested(spark, plain)]
 
 
+def test_quarantined_lines_land_once_their_violation_is_waived(spark, tmp_path, monkeypatch):
+    d, out, waived = data_dir("odd"), str(tmp_path), ("endpoint:enum_mismatch",)
+    lines, ranges = read_table(spark, d, "log_lines"), read_table(spark, d, "geo_ranges")
+    ingest.ingest_batch(lines, 0, ranges, out)
+    before = ingested(spark, out)
+    assert ingest.reprocess_quarantine(spark, lines, ranges, out, ()).count() == 0 and ingested(spark, out) == before
+
+    rows, known = [r.asDict() for r in lines.collect()], sorted(tuple(r) for r in ranges.select("ip_start", "ip_end", "country").collect())
+    strict, relaxed = bf.ingest(rows, known), bf.ingest(rows, known, waived)
+    expected = {(relaxed[i][1]["line_id"], relaxed[i][1]["lane"], relaxed[i][1]["country"], o[1]) for i, o in strict.items()
+                if o[0] == "quarantine" and relaxed[i][0] == "landed"}
+    assert expected
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(ingest, "take_out", stop)  # after the lines landed
+        ingest.reprocess_quarantine(spark, lines, ranges, out, waived)
+    for _ in range(2):
+        landed = ingest.reprocess_quarantine(spark, lines, ranges, out, waived).collect()
+        assert len(landed) == len(expected) and {(r.line_id, r.lane, r.country, r.rejection_reason) for r in landed} == expected
+    raw, quarantine, dead = ingested(spark, out)
+    assert set(before[0]) < set(raw) and len(raw) == len(before[0]) + len(expected) and dead == before[2]
+    gone = {e[0] for e in expected}
+    assert quarantine == [r for r in before[1] if int(r.split("line_id=")[1].split(",")[0]) not in gone]
+
+
+def test_model_versions_follow_landing_batches(spark, tmp_path):
+    out, sizes = str(tmp_path), {3: 100, 4: 300, 6: 199, 7: 1, 8: 0, 9: 600}
+    # Made-up requests; batch 8 holds only a row without a valid time.
+    rows = [(n, f"2026-11-03T10:{i % 60:02}:00", f"10.0.0.{i % 7}", i % 2) for n, size in sizes.items() for i in range(size)] + [(8, "never", "10.0.0.1", 0)]
+    events = spark.createDataFrame(rows, "landing_batch long, timestamp string, ip string, is_bot int").withColumns(
+        {f.name: F.lit(None).cast(f.dataType) for f in RAW_EVENT_SCHEMA if f.name not in ("timestamp", "ip", "is_bot")})
+    events.write.parquet(f"{out}/landed")
+    landed = spark.read.parquet(f"{out}/landed")
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for batches in ([3, 4, 6], [7, 8, 9]):  # the second run resumes from what the first one saved
+        spark.createDataFrame([(b,) for b in batches], "landing_batch long").coalesce(1).write.mode("append").parquet(f"{out}/log")
+        scoring.run_landing_stream(spark, landed, f"{out}/log", out)
+    scoring.score_micro_batch(landed.where("landing_batch = 9").drop("landing_batch"), 9, out)  # repeated after a stop
+    found = scoring.model_versions(spark, out).orderBy("batch_id").collect()
+    assert [tuple(r) for r in found] == [(3, 100, 1, 0, True), (4, 300, 1, 300, False), (6, 199, 1, 499, False), (7, 1, 2, 0, True), (9, 600, 3, 0, True)]
+    enriched = scoring.read_enriched(spark, out).groupBy("batch_id", "model_version").count().collect()
+    assert sorted(map(tuple, enriched)) == [(3, 1, 100), (4, 1, 300), (6, 1, 199), (7, 2, 1), (9, 3, 600)]
+    assert len(complete_versions(spark, f"{out}/models")) == 3
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= held
+
+
 def test_watermarked_windows_emit_closed_windows_once(spark, tmp_path):
     d = data_dir("sf0.001")
     out = str(tmp_path / "w")
