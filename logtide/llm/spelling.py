@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.batches import written
+from logtide.llm.batches import slices, written
 from logtide.llm.tiles import PLACE, PROFILES, matching_items, profile_steps
 
 LETTERS = bytes(range(ord("a"), ord("z") + 1)) + bytes(range(0xC0, 0x100))  # in Latin-1
@@ -122,7 +122,7 @@ def corpus_words(docs: DataFrame, *, text: str = "text", least_letters: int = 5,
     Words are runs of Latin letters with A to Z lower-cased. Null texts have none. Each task adds up its own texts first.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             total: Counter[bytes] = Counter()
             for own in batch.column(0):
                 total.update(text_words(own.as_py()))
