@@ -94,7 +94,7 @@ def _anchor_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
 
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
-    """For each text, the keys of the bucket that another text has too."""
+    """The keys of the bucket that several texts have, a row for each of these texts."""
     keys, docs = [], []
     for packed, places, own in zip(*(bucket[c].to_pylist() for c in ("keys", "places", "names")), strict=True):
         packed, own = np.frombuffer(packed, np.uint8).reshape(-1, 5), np.frombuffer(own, np.int64)
@@ -108,12 +108,13 @@ def _shared_anchors(bucket: pa.Table) -> pa.Table:
     start = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
     shared = np.repeat(np.minimum.reduceat(doc, start) != np.maximum.reduceat(doc, start), np.diff(np.append(start, len(key))))
     key, doc = key[shared], doc[shared]
-    order = np.argsort(doc, kind="stable")
+    order = np.lexsort((doc, key))
     key, doc = key[order], doc[order]
-    cuts = np.flatnonzero(np.concatenate([[True], doc[1:] != doc[:-1]])) if len(doc) else np.zeros(0, int)
+    fresh = np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1]))[:len(key)]  # copies of a text repeat its keys
+    key, doc = key[fresh], doc[fresh]
     number = bucket["bucket"][0].as_py()
     full = (np.uint64(number) << np.uint64(40)) | key  # the bucket tells keys with equal low bytes apart
-    return pa.table({"name": doc[cuts], "keys": pa.array([x.tobytes() for x in np.split(full, cuts[1:])] if len(cuts) else [], pa.binary())})
+    return pa.table({"name": doc, "key": full.view(np.int64)})
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -124,7 +125,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Reco
     unpack = zstandard.ZstdDecompressor()
     for batch in slices(batches, 512):
         docs, names = (batch.column(c).to_numpy() for c in ("doc", "name"))
-        keys = [np.frombuffer(b"".join(x), np.uint64) for x in batch.column("keys").to_pylist()]
+        keys = [x.values.to_numpy().view(np.uint64) for x in batch.column("keys")]
         for chunk in text_chunks(pa.array([unpack.decompress(x) for x in batch.column("packed").to_pylist()], pa.large_binary())):
             first, last, key = anchors(chunk)
             owner = np.searchsorted(chunk.starts, first, "right") - 1
@@ -245,8 +246,8 @@ def find_repeats(docs: DataFrame, *, text: str = "text", key: str = "doc_id") ->
     firsts = written(rows.where(f"doc is not null and n_bytes >= {LENGTH}").groupBy("name").agg(F.min("doc").alias("doc")), "first-copies")
 
     blocks = known.select("text").mapInArrow(lambda b: _anchor_blocks(b, buckets), "bucket int, keys binary, places binary, names binary")
-    shared = blocks.groupBy("bucket").applyInArrow(_shared_anchors, "name bigint, keys binary")
-    shared = written(shared.groupBy("name").agg(F.collect_list("keys").alias("keys")).join(firsts, "name"), "shared-anchors")
+    shared = blocks.groupBy("bucket").applyInArrow(_shared_anchors, "name bigint, key bigint")
+    shared = written(shared.groupBy("name").agg(F.collect_list("key").alias("keys")).join(firsts, "name"), "shared-anchors")
     pieces = texts.join(shared, ["doc", "name"]).select("doc", "name", "packed", "keys").mapInArrow(
         lambda b: _pieces(b, buckets), "bucket int, key bigint, piece binary, places binary")
     ranges = pieces.groupBy("bucket").applyInArrow(_repeated_ranges, "name bigint, first bigint, last bigint")
