@@ -24,8 +24,8 @@ from logtide.llm.text import Chunk, SpanHasher, mix, text_chunks
 LENGTH = 50
 GRAM = 25
 PLACE_BITS = 26
-BUCKET_BYTES = 1 << 22  # of text whose anchors one group holds on average; a task's memory is a multiple of it
-SORTED_BYTES = 1 << 21  # of text that one suffix array holds at most, but for a single anchor with more
+BUCKET_BYTES = 1 << 21  # of text whose anchors one group holds on average; a task's memory is a multiple of it
+SORTED_BYTES = 1 << 20  # of text that one suffix array holds at most, but for a single anchor with more
 
 
 def anchors(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
