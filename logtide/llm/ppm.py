@@ -2,7 +2,8 @@
 
 A trie of byte contexts counts what follows each context in the training documents. A byte seen in the longest context,
 five bytes, is coded there; otherwise the coder escapes to contexts of two bytes and fewer, in which the bytes already
-ruled out no longer count (exclusion). The sum over a text's bytes is its log-probability.
+ruled out no longer count (exclusion). After its last byte, a text's end is coded like a byte, so that the probabilities of
+all texts add up to one. The sum over these events is a text's log-probability.
 
 The short contexts are few whatever the corpus holds (at most 256 ** 3 entries), so every task gets them. The long ones
 grow with the corpus and stay a table: tasks get the most frequent, the others are joined to the bytes that need them.
@@ -26,6 +27,7 @@ from logtide.llm.text import LOWER, Chunk, split_words, text_chunks
 
 ORDER = 2  # bytes in the longest of the short contexts
 LONG = 5  # bytes in a long context
+END = 255  # stands for the end of a text: UTF-8 has no such byte
 HEAD_GRAMS = 1 << 21  # most entries of long contexts that are broadcast
 SLOT_BITS = 23
 HEAD_WORDS = 1 << 19  # words whose counts are broadcast
@@ -33,23 +35,21 @@ SHORT_MASK = np.uint64((1 << 8 * (ORDER + 1)) - 1)
 
 
 def byte_grams(chunk: Chunk) -> np.ndarray:
-    """For each byte of the texts in order: the ``LONG`` bytes before it and itself, as one number.
+    """For each byte of the texts in order, and each text's end: the ``LONG`` bytes before it and itself, as one number.
 
     A text begins as if it followed line breaks. A-Z are lower-cased.
     """
     data = LOWER[chunk.data].astype(np.uint64)
-    inside = np.ones(len(data), bool)
-    inside[0] = False
-    inside[chunk.starts + chunk.lengths] = False
+    data[chunk.starts + chunk.lengths] = END
     grams = data.copy()
     for back in range(1, LONG + 1):
         before = np.full(len(data), 10, np.uint64)
         before[back:] = data[:-back]
         for i in range(back):  # the context of a text's first bytes ends at its start
             at = chunk.starts + i
-            before[at[i < chunk.lengths]] = 10
+            before[at[i <= chunk.lengths]] = 10
         grams |= before << np.uint64(8 * back)
-    return grams[inside]
+    return grams[1:]
 
 
 @dataclass
@@ -258,12 +258,15 @@ def score_texts(docs: DataFrame, training: DataFrame, *, text: str = "text", hea
 
     def compute(chunk: Chunk) -> dict:
         long, keys, times = head.value
-        bounds = np.concatenate([[0], np.cumsum(chunk.lengths)])
+        events = chunk.lengths + 1  # bytes and one end
         grams = byte_grams(chunk)
         costs, absent = long.costs(tries.value, grams)
+        sums = np.add.reduceat(np.where(absent, 0, costs), np.cumsum(events) - events)
         open_ = np.flatnonzero(absent)
-        cuts = np.searchsorted(open_, bounds[1:-1])
-        sums = np.where(chunk.lengths > 0, np.add.reduceat(np.append(np.where(absent, 0, costs), 0.0), bounds[:-1]), 0.0)
+        holder = np.repeat(np.arange(len(chunk), dtype=np.uint64), events)[open_]
+        own, first, times_open = np.unique((holder << np.uint64(8 * (LONG + 1))) | grams[open_], return_index=True, return_counts=True)
+        open_ = open_[first]  # what a text repeats is looked up once
+        cuts = np.searchsorted(own >> np.uint64(8 * (LONG + 1)), np.arange(1, len(chunk), dtype=np.uint64))
         own = split_words(chunk)
         place, found = _find(keys, own.hashes.view(np.int64))
         weight = np.where(found, np.log10(times[place] + 1.0), 0) if len(keys) else np.zeros(len(place))
@@ -271,17 +274,17 @@ def score_texts(docs: DataFrame, training: DataFrame, *, text: str = "text", hea
         return {"log_probability": sums, "n_tokens": own.counts + 1, "_weight": np.bincount(own.owner, weight, len(chunk)),
                 "_known": np.bincount(own.owner[found], minlength=len(chunk)),
                 "_rare": np.split(own.hashes[~found].view(np.int64), np.cumsum(rare)[:-1]),
-                "_grams": np.split(grams[open_].view(np.int64), cuts), "_short": np.split(costs[open_], cuts)}
+                "_grams": np.split(grams[open_].view(np.int64), cuts), "_short": np.split(costs[open_], cuts), "_times": np.split(times_open.astype(np.int32), cuts)}
 
-    ddl = "log_probability double, n_tokens bigint, _weight double, _known bigint, _rare array<bigint>, _grams array<bigint>, _short array<double>"
+    ddl = "log_probability double, n_tokens bigint, _weight double, _known bigint, _rare array<bigint>, _grams array<bigint>, _short array<double>, _times array<int>"
     scored = written(with_text_columns(docs, text, ddl, compute).withColumn("_row", F.monotonically_increasing_id()), "text-scores")
     rare = scored.select("_row", F.explode("_rare").alias("key")).join(words, "key")
     rare = rare.groupBy("_row").agg(F.sum(F.log10(F.col("times") + 1)).alias("_more"), F.count("*").alias("_also"))
-    open_ = scored.select("_row", F.explode(F.arrays_zip("_grams", "_short")).alias("at")).select("_row", "at.*")
+    open_ = scored.select("_row", F.explode(F.arrays_zip("_grams", "_short", "_times")).alias("at")).select("_row", "at.*")
     open_ = open_.withColumn("context", F.shiftright("_grams", 8)).join(contexts, "context", "left")
     cost = F.coalesce(F.element_at("costs", F.col("_grams").bitwiseAND(255).cast("int")), F.col("_short") + F.coalesce("escape", F.lit(0.0)))
-    open_ = open_.groupBy("_row").agg(F.sum(cost).alias("_long"))
-    joined = scored.drop("_rare", "_grams", "_short").join(rare, "_row", "left").join(open_, "_row", "left")
+    open_ = open_.groupBy("_row").agg(F.sum(F.col("_times") * cost).alias("_long"))
+    joined = scored.drop("_rare", "_grams", "_short", "_times").join(rare, "_row", "left").join(open_, "_row", "left")
     weight = F.col("_weight") + F.coalesce("_more", F.lit(0.0)) + float(np.log10(ends + 1.0))
     return (joined.withColumn("word_log_probability", weight - F.col("n_tokens") * float(np.log10(tokens + distinct + 1.0)))
             .withColumn("log_probability", F.col("log_probability") + F.coalesce("_long", F.lit(0.0)))
