@@ -3,8 +3,8 @@
 Sets of shingles with a similarity of at least 3/4 differ in few elements. The universe of shingles is cut
 into segments, more than a linked pair can differ in, so some segment of both sets must be equal, or equal but
 for one element. Keys of segments, and for small sets of segments with one element left out, therefore tell
-which sets can have a partner at all. Only those go on to be paired, by their rarest shingles, and every pair is
-verified exactly. No step depends on a cap: common shingles cost time, never a link.
+which sets can have a partner at all. Only those go on to be paired, where their rarest keys are equal, and every pair is
+verified exactly. No step depends on a cap: common keys cost time, never a link.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from logtide.llm.text import Chunk, mix, split_words, text_chunks, window_hashes
 
 SHINGLE = 5
 HASH_BITS = 52  # of a shingle; the twelve bits above hold the document while a chunk is sorted
+BUCKET_KEYS = 1 << 21  # shingles whose segment keys one task compares, on average
 SMALL_RUN = 16  # runs of sets up to this size are paired fully, larger ones around a leader first
 
 
@@ -143,13 +144,18 @@ def segment_keys(owner: np.ndarray, hashes: np.ndarray, n: int) -> Iterator[tupl
 
 
 def _key_blocks(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    """The segment keys of each batch, packed by bucket: five bytes a key and two for its set and family."""
+    """The segment keys of each batch, packed by bucket: five bytes a key and two for its set and family.
+
+    Of the copies that a task meets, one has keys.
+    """
+    seen: set[int] = set()
     for batch in slices(batches):
         names, families, needs, keys, holders, known = [], [], [], [], [], 0
         for chunk in text_chunks(batch.column(0)):
             owner, hashes = shingle_sets(chunk)
             name = set_names(owner, hashes, len(chunk))
-            for text, family, need, key in segment_keys(owner, hashes, len(chunk)):
+            new = np.array([not (x in seen or seen.add(x)) for x in name.tolist()])[owner]
+            for text, family, need, key in segment_keys(owner[new], hashes[new], len(chunk)):
                 pair, first, place = np.unique(text * 4096 + family, return_index=True, return_inverse=True)
                 names.append(name[text[first]])
                 families.append(family[first])
@@ -199,32 +205,47 @@ def _shared_keys(bucket: pa.Table) -> pa.Table:
     return pa.table(found).group_by(["name", "family", "need"]).aggregate([([], "count_all")]).rename_columns(["name", "family", "need", "shared"])
 
 
-def sets_with_partners(texts: DataFrame, text: str) -> DataFrame:
-    """Names of all sets that may have a linked partner other than a copy."""
-    buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2
+def sets_with_partners(texts: DataFrame, text: str, shingles: int) -> DataFrame:
+    """Names of all sets that may have a linked partner other than a copy. ``shingles`` is the size of all sets together."""
+    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 2, -(-shingles // BUCKET_KEYS))
     blocks = texts.select(text).mapInArrow(lambda b: _key_blocks(b, buckets), "bucket int, keys binary, places binary, names binary, families binary, needs binary")
     counted = blocks.groupBy("bucket").applyInArrow(_shared_keys, "name bigint, family int, need int, shared bigint")
     return counted.groupBy("name", "family").agg(F.sum("shared").alias("shared"), F.max("need").alias("need")).where("shared >= need").select("name").distinct()
 
 
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The segment keys of stored sets: one row for each set and family."""
+    for batch in slices(batches, 256):
+        lengths = batch.column("size").to_numpy()
+        owner, hashes = np.repeat(np.arange(len(lengths)), lengths), batch.column("shingles").flatten().to_numpy().view(np.uint64)
+        for text, family, need, key in segment_keys(owner, hashes, len(lengths)):
+            order = np.argsort(text, kind="stable")
+            held, first, times = np.unique(text[order], return_index=True, return_counts=True)
+            keys = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)).astype(np.int32)), pa.array(key[order].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("name").take(pa.array(held)), pa.array(lengths[held]), pa.array(family[order][first].astype(np.int32)),
+                                              pa.array(need[order][first].astype(np.int32)), pa.array(times.astype(np.int32)), keys],
+                                             ["name", "size", "family", "need", "held", "keys"])
+
+
 def _rarest(sets: DataFrame) -> DataFrame:
-    """(shingle, name, size, private, place): of each set, enough of its rarest shingles that a linked partner has one too.
+    """(key, name, size, need, private, left): of each set and family, enough of its rarest segment keys that a linked partner has one too.
 
-    A partner shares three quarters of a set, so of any quarter of it, and one shingle more, it has at least
-    one. ``private`` counts the shingles that no other set has; they come first and need no row. ``place`` is how many
-    rarer shingles the set has.
+    A partner shares at least ``need`` keys of a family in which either set is sure of a match, so among all keys but
+    ``need`` of them, and one more, there is a shared one. ``private`` counts the keys that no other set has; they come
+    first and need no row. ``left`` is how many keys the set has from this one on.
     """
-    elements = sets.select("name", "size", F.explode("shingles").alias("shingle"))
-    held = elements.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    shared = elements.join(held, "shingle").groupBy("name", "size").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("_shared"))
-    shared = shared.withColumn("private", F.col("size") - F.size("_shared"))
-    few = F.greatest(F.expr("size - ceil(0.75 * size) + 1 - private").cast("int"), F.lit(0))
-    return shared.select("name", "size", "private", F.posexplode(F.slice("_shared", F.lit(1), few)["shingle"]).alias("place", "shingle")).withColumn("place", F.expr("place + private"))
+    rows = sets.mapInArrow(_keyed, "name bigint, size bigint, family int, need int, held int, keys array<bigint>")
+    elements = written(rows.select("name", "size", "family", "need", "held", F.explode("keys").alias("key")), "segment-keys")
+    common = elements.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = elements.join(common, "key").groupBy("name", "size", "family", "need", "held").agg(F.array_sort(F.collect_list(F.struct("sets", "key"))).alias("_shared"))
+    shared = shared.withColumn("private", F.col("held") - F.size("_shared"))
+    few = F.greatest(F.expr("held - need + 1 - private"), F.lit(0))
+    return shared.select("name", "size", "need", "held", "private", F.posexplode(F.slice("_shared", F.lit(1), few)["key"]).alias("place", "key")).select(
+        "key", "name", "size", "need", "private", F.expr("held - private - place").alias("left"))
 
 
-#: Whether two sets can be linked and this be their rarest common shingle: linked sets share three sevenths of the sum
-#: of their sizes, and these must all lie from here on in both.
-POSSIBLE = "7 * least(a.size - a.place, b.size - b.place) >= 3 * (a.size + b.size)"
+#: Whether two sets can be linked and this be their rarest common key: their sizes allow it, and each has enough keys from here on.
+POSSIBLE = "3 * greatest(a.size, b.size) <= 4 * least(a.size, b.size) and least(a.left, b.left) >= greatest(a.need, b.need)"
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -240,32 +261,32 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _linked_sets(sets: DataFrame, rounds: int = 3) -> DataFrame:
     """(node, component) of all sets that are linked to another one.
 
-    Sets with a rare shingle in common form a run. Small runs are paired fully. In a large one, the set with the
-    fewest private shingles meets all others, a few times over, which joins the copies of one text around it. Only sets that
+    Sets with a rare segment key in common form a run. Small runs are paired fully. In a large one, the set with the
+    fewest private keys meets all others, a few times over, which joins the copies of one text around it. Only sets that
     are still apart then meet the rest of their run, as far as their counts allow a link at all.
     """
-    entries = written(_rarest(sets), "rare-shingles")
-    runs = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    entries = written(entries.join(runs, "shingle"), "runs")
+    entries = written(_rarest(sets), "rare-keys")
+    runs = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    entries = written(entries.join(runs, "key"), "runs")
     small, large = entries.where(F.col("n") <= SMALL_RUN), entries.where(F.col("n") > SMALL_RUN)
 
     def pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-        met = left.alias("a").join(right.alias("b"), F.expr(f"a.shingle = b.shingle and {condition} and {POSSIBLE}"))
+        met = left.alias("a").join(right.alias("b"), F.expr(f"a.key = b.key and {condition} and {POSSIBLE}"))
         return met.select(F.expr("least(a.name, b.name) as a"), F.expr("greatest(a.name, b.name) as b")).distinct()
 
     edges = written(_verified(pairs(small, small, "a.name < b.name"), sets), "links")
     labels = connected_components(edges)
     for step in range(rounds + 1):
         placed = large.join(labels.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
-        open_runs = placed.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
-                                                  F.min(F.struct("private", "name", "component"))["component"].alias("main"))
-        open_runs = open_runs.where("_low < _high").select("shingle", "main")
-        placed = written(placed.join(open_runs, "shingle"), "runs")
+        open_runs = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
+                                              F.min(F.struct("private", "name", "component"))["component"].alias("main"))
+        open_runs = open_runs.where("_low < _high").select("key", "main")
+        placed = written(placed.join(open_runs, "key"), "runs")
         if placed.isEmpty():
             break
         if step < rounds:
-            leaders = placed.where("component = main").groupBy("shingle").agg(F.min(F.struct("private", F.xxhash64("name", F.lit(step)), "name", "size", "place", "component")).alias("x"))
-            left = leaders.select("shingle", "x.name", "x.size", "x.place", "x.component")
+            leaders = placed.where("component = main").groupBy("key").agg(F.min(F.struct("private", F.xxhash64("name", F.lit(step)), "name", "size", "need", "left", "component")).alias("x"))
+            left = leaders.select("key", "x.name", "x.size", "x.need", "x.left", "x.component")
         else:
             left = placed.where("component <> main")
         found = written(_verified(pairs(left, placed, "a.component <> b.component"), sets), "links")
@@ -288,7 +309,8 @@ def near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc_id")
 
     docs = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
     rows = written(with_text_columns(docs, "_text", "n_shingles bigint, _set bigint", compute).drop("_text"), "shingle-sets")
-    partners = written(sets_with_partners(docs, "_text"), "partners")
+    shingles = rows.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    partners = written(sets_with_partners(docs, "_text", shingles), "partners")
     chosen = rows.join(partners.withColumnRenamed("name", "_set"), "_set", "left_semi").groupBy("_set").agg(F.min("_key").alias("_key"))
 
     def gather(chunk: Chunk) -> dict:
@@ -296,7 +318,7 @@ def near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc_id")
         cuts = np.cumsum(np.bincount(owner, minlength=len(chunk)))[:-1]
         return {"shingles": np.split(hashes.astype(np.int64), cuts), "name": set_names(owner, hashes, len(chunk))}
 
-    texts = docs.join(chosen.select("_key"), "_key", "left_semi")
+    texts = docs.join(chosen.select("_key"), "_key", "left_semi").unionAll(docs.where("_key is null"))
     sets = with_text_columns(texts, "_text", "shingles array<bigint>, name bigint", gather).dropDuplicates(["name"])
     sets = written(sets.select("name", F.size("shingles").cast("long").alias("size"), "shingles"), "sets")
     labels = _linked_sets(sets).withColumnRenamed("node", "_set")

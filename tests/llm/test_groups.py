@@ -44,6 +44,13 @@ def test_rows_without_key_and_repeated_rows_stay(docs):
     assert sorted((r.doc_id or -1, r.component_id) for r in found) == [(-1, 6), (6, 6), (7, 6), (7, 6)]
 
 
+def test_a_text_without_key_links_others(spark):
+    words = [f"w{i}" for i in range(100)]  # each text differs from the next in 10 words at one end
+    rows = [(1, words[:80]), (None, words[10:90]), (2, words[20:])]
+    found = near_duplicates(spark.createDataFrame([(i, " ".join(w)) for i, w in rows], "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.component_id) for r in found} == {(1, 1), (None, 1), (2, 1)}
+
+
 def test_repeats_match_a_scan_of_all_strings(docs, texts, no_docs):
     seen, expected = set(), {}
     for i, text in sorted(texts.items()):
