@@ -25,7 +25,8 @@ from logtide.llm.text import Chunk, mix, split_words, text_chunks, window_hashes
 SHINGLE = 5
 HASH_BITS = 52  # of a shingle; the twelve bits above hold the document while a chunk is sorted
 BUCKET_KEYS = 1 << 21  # shingles whose segment keys one task compares, on average
-SMALL_RUN = 16  # runs of sets up to this size are paired fully, larger ones around a leader first
+MARKS = 8  # 64-bit words that a set's shingles are marked in
+SMALL_RUN = 16  # larger runs of sets are paired around a leader first
 
 
 def shingle_sets(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +53,16 @@ def set_names(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     return mix(total + np.bincount(owner, minlength=n).astype(np.uint64)).view(np.int64)
 
 
+def parity_marks(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """``MARKS`` signed words per text: a bit is set if an odd number of its shingles falls on it.
+
+    The words of two sets differ in at most as many bits as the sets do in shingles.
+    """
+    bits = 64 * MARKS
+    falls = np.bincount(owner * bits + (mix(hashes) % np.uint64(bits)).astype(np.int64), minlength=n * bits)
+    return np.packbits((falls & 1).astype(np.uint8)).view(np.int64).reshape(n, MARKS)
+
+
 @dataclass(frozen=True)
 class Band:
     """How sets of ``low`` to ``high`` shingles, and larger partners of theirs, are cut into segments."""
@@ -244,8 +255,10 @@ def _rarest(sets: DataFrame) -> DataFrame:
         "key", "name", "size", "need", "private", F.expr("held - private - place").alias("left"))
 
 
-#: Whether two sets can be linked and this be their rarest common key: their sizes allow it, and each has enough keys from here on.
-POSSIBLE = "3 * greatest(a.size, b.size) <= 4 * least(a.size, b.size) and least(a.left, b.left) >= greatest(a.need, b.need)"
+#: Whether two sets can be linked and this be their rarest common key: their sizes allow it, each has enough keys from here on,
+#: and their marks do not show more than a seventh of their shingles to be in one set only.
+POSSIBLE = ("3 * greatest(a.size, b.size) <= 4 * least(a.size, b.size) and least(a.left, b.left) >= greatest(a.need, b.need) and 7 * ("
+            + " + ".join(f"bit_count(a.marks[{i}] ^ b.marks[{i}])" for i in range(MARKS)) + ") <= a.size + b.size")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -261,39 +274,39 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def _linked_sets(sets: DataFrame, rounds: int = 3) -> DataFrame:
     """(node, component) of all sets that are linked to another one.
 
-    Sets with a rare segment key in common form a run. Small runs are paired fully. In a large one, the set with the
-    fewest private keys meets all others, a few times over, which joins the copies of one text around it. Only sets that
-    are still apart then meet the rest of their run, as far as their counts allow a link at all.
+    Sets with a rare segment key in common form a run. In each large run, the set with the fewest private keys first meets
+    all others, for as long as that finds links, which joins the copies of one text around it. Then sets that are still apart
+    meet the rest of their runs, large or small, as far as their counts and marks allow a link at all.
     """
     entries = written(_rarest(sets), "rare-keys")
     runs = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    entries = written(entries.join(runs, "key"), "runs")
-    small, large = entries.where(F.col("n") <= SMALL_RUN), entries.where(F.col("n") > SMALL_RUN)
-
-    def pairs(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
-        met = left.alias("a").join(right.alias("b"), F.expr(f"a.key = b.key and {condition} and {POSSIBLE}"))
-        return met.select(F.expr("least(a.name, b.name) as a"), F.expr("greatest(a.name, b.name) as b")).distinct()
-
-    edges = written(_verified(pairs(small, small, "a.name < b.name"), sets), "links")
-    labels = connected_components(edges)
-    for step in range(rounds + 1):
-        placed = large.join(labels.withColumnRenamed("node", "name"), "name", "left").withColumn("component", F.coalesce("component", "name"))
+    entries = written(entries.join(runs, "key").join(sets.select("name", "marks"), "name"), "runs")
+    edges = sets.select(F.col("name").alias("a"), F.col("name").alias("b")).limit(0)
+    labels = edges.toDF("node", "component")
+    last = False
+    while True:
+        placed = (entries if last else entries.where(F.col("n") > SMALL_RUN)).join(labels.withColumnRenamed("node", "name"), "name", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "name"))
         open_runs = placed.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high"),
                                               F.min(F.struct("private", "name", "component"))["component"].alias("main"))
         open_runs = open_runs.where("_low < _high").select("key", "main")
         placed = written(placed.join(open_runs, "key"), "runs")
-        if placed.isEmpty():
-            break
-        if step < rounds:
-            leaders = placed.where("component = main").groupBy("key").agg(F.min(F.struct("private", F.xxhash64("name", F.lit(step)), "name", "size", "need", "left", "component")).alias("x"))
-            left = leaders.select("key", "x.name", "x.size", "x.need", "x.left", "x.component")
-        else:
+        if last:
             left = placed.where("component <> main")
-        found = written(_verified(pairs(left, placed, "a.component <> b.component"), sets), "links")
-        if not found.isEmpty():
+        else:
+            leaders = placed.where("component = main").groupBy("key").agg(F.min(F.struct("private", F.xxhash64("name", F.lit(rounds)), "name", "size", "need", "left", "component", "marks")).alias("x"))
+            left = leaders.select("key", "x.name", "x.size", "x.need", "x.left", "x.component", "x.marks")
+        met = left.alias("a").join(placed.alias("b"), F.expr(f"a.key = b.key and a.component <> b.component and {POSSIBLE}"))
+        pairs = met.select(F.expr("least(a.name, b.name) as a"), F.expr("greatest(a.name, b.name) as b")).distinct()
+        found = written(_verified(pairs, sets), "links")
+        more = not found.isEmpty()
+        if more:
             edges = edges.unionAll(found)
             labels = connected_components(edges)
-    return labels
+        if last:
+            return labels
+        rounds -= 1
+        last = not (more and rounds)
 
 
 def near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -316,11 +329,12 @@ def near_duplicates(docs: DataFrame, *, text: str = "text", key: str = "doc_id")
     def gather(chunk: Chunk) -> dict:
         owner, hashes = shingle_sets(chunk)
         cuts = np.cumsum(np.bincount(owner, minlength=len(chunk)))[:-1]
-        return {"shingles": np.split(hashes.astype(np.int64), cuts), "name": set_names(owner, hashes, len(chunk))}
+        return {"shingles": np.split(hashes.astype(np.int64), cuts), "name": set_names(owner, hashes, len(chunk)),
+                "marks": list(parity_marks(owner, hashes, len(chunk)))}
 
     texts = docs.join(chosen.select("_key"), "_key", "left_semi").unionAll(docs.where("_key is null"))
-    sets = with_text_columns(texts, "_text", "shingles array<bigint>, name bigint", gather).dropDuplicates(["name"])
-    sets = written(sets.select("name", F.size("shingles").cast("long").alias("size"), "shingles"), "sets")
+    sets = with_text_columns(texts, "_text", "shingles array<bigint>, name bigint, marks array<bigint>", gather).dropDuplicates(["name"])
+    sets = written(sets.select("name", F.size("shingles").cast("long").alias("size"), "shingles", "marks"), "sets")
     labels = _linked_sets(sets).withColumnRenamed("node", "_set")
     named = rows.where("n_shingles > 0").groupBy("_set").agg(F.min("_key").alias("_least")).join(labels, "_set", "left")
     named = named.withColumn("component", F.coalesce("component", "_set"))

@@ -3,11 +3,12 @@
 import hashlib
 import re
 
+import numpy as np
 from corpus_rows import docs, no_docs, texts  # fixtures
 from pyspark.sql import functions as F
 
 from logtide.llm.components import connected_components
-from logtide.llm.jaccard import near_duplicates
+from logtide.llm.jaccard import near_duplicates, parity_marks
 from logtide.llm.repeats import find_repeats
 
 
@@ -62,3 +63,14 @@ def test_repeats_match_a_scan_of_all_strings(docs, texts, no_docs):
     found = find_repeats(docs).collect()
     assert {r.doc_id: (r.n_bytes, sum(s.stop - s.start for s in r.removed), r.kept_sha256) for r in found} == expected
     assert find_repeats(no_docs).collect() == []
+
+
+def test_marks_differ_in_no_more_bits_than_sets_do_in_elements():
+    rng = np.random.default_rng(4)
+    first = rng.integers(0, 1 << 52, 300).astype(np.uint64)
+    for kept, own in ((300, 0), (290, 3), (250, 60), (0, 300)):
+        second = np.concatenate([first[:kept], rng.integers(0, 1 << 52, own).astype(np.uint64)])
+        marks = parity_marks(np.repeat([0, 1], [300, len(second)]), np.concatenate([first, second]), 2)
+        differing = sum(int(x).bit_count() for x in (marks[0] ^ marks[1]).view(np.uint64))
+        assert differing <= 300 - kept + own
+        assert (differing == 0) == (kept == 300)
