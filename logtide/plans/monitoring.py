@@ -214,6 +214,11 @@ def anomaly_precision(spark: SparkSession, data_dir: str, as_of=None, out_dir: s
     return check
 
 
+def tune_alert_threshold(spark: SparkSession, data_dir: str, as_of=None, target: float = reviews.PRECISION_TARGET) -> DataFrame:
+    """From which score on should each model version raise alerts, if ``target`` of them are to be true?"""
+    return reviews.alert_thresholds(_reviews(spark, data_dir), as_of, target)
+
+
 def latest_review_per_alert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current verdict per alert, merged into a review table keyed by alert id."""
     from logtide.sources.keyed import merge_latest
@@ -429,6 +434,20 @@ SELECT alerts, confirmed, CASE WHEN alerts > 0 THEN confirmed / alerts END AS pr
 FROM a
 """
 
+ALERT_THRESHOLDS_SQL = """
+WITH a AS (SELECT alert_id, max(model_version) AS v, max(anomaly_score) AS s,
+             max(reviewed_at) FILTER (WHERE confirmed IS NOT NULL) AS t FROM alert_reviews GROUP BY alert_id),
+x AS (SELECT a.alert_id, a.v, a.s, bool_and(r.confirmed) AS ok FROM a JOIN alert_reviews r
+        ON r.alert_id IS NOT DISTINCT FROM a.alert_id AND r.reviewed_at = a.t AND r.confirmed IS NOT NULL GROUP BY ALL),
+c AS (SELECT t.v, t.s, count(*) AS alerts, count(*) FILTER (WHERE x.ok) AS confirmed
+      FROM (SELECT DISTINCT v, s FROM x) t JOIN x ON x.v IS NOT DISTINCT FROM t.v AND x.s >= t.s GROUP BY ALL),
+best AS (SELECT * FROM c WHERE confirmed / alerts >= 0.6 QUALIFY row_number() OVER (PARTITION BY v ORDER BY s) = 1),
+versions AS (SELECT v, count(*) FILTER (WHERE ok) AS confirmed FROM x GROUP BY v)
+SELECT versions.v AS model_version, best.s AS threshold, coalesce(best.alerts, 0) AS alerts, coalesce(best.confirmed, 0) AS confirmed,
+  best.confirmed / best.alerts AS precision, versions.confirmed - coalesce(best.confirmed, 0) AS missed
+FROM versions LEFT JOIN best ON versions.v IS NOT DISTINCT FROM best.v
+"""
+
 LATEST_REVIEW_PER_ALERT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM alert_reviews),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY alert_id ORDER BY reviewed_at DESC, reviewer DESC,

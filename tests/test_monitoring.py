@@ -187,3 +187,16 @@ def test_quantile_threshold_is_a_score_near_the_95th_percentile(spark):
         # shares move in steps of 1/n, so a version with few scores can only come within one step
         assert abs(share - 0.95) <= 0.01 + 1.0 / n
         assert mine.where(F.col("anomaly_score") == threshold).count() > 0
+
+
+def test_alert_thresholds(spark):
+    at = t(9)
+    rows = [("a", 1, 0.95, True), ("b", 1, 0.9, True), ("c", 1, 0.9, False), ("d", 1, 0.85, False),  # as low as 0.9
+            ("e", 2, 0.9, False), ("f", 2, 0.8, True),  # never
+            ("g", 3, 0.99, False), ("h", 3, 0.5, True), ("i", 3, 0.5, True), ("j", 3, 0.1, False), ("k", 3, None, True),  # only with lower scores
+            ("l", 4, 0.9, None)]  # undecided
+    made = spark.createDataFrame([(a, at, at, "r", v, s, ok) for a, v, s, ok in rows],
+                                 "alert_id string, alerted_at timestamp, reviewed_at timestamp, reviewer string, model_version int, anomaly_score double, confirmed boolean")
+    found = {r.model_version: tuple(r)[1:] for r in reviews.alert_thresholds(made).collect()}
+    assert found == {1: (0.9, 3, 2, pytest.approx(2 / 3), 0), 2: (None, 0, 0, None, 1), 3: (0.5, 3, 2, pytest.approx(2 / 3), 1)}
+    assert reviews.alert_thresholds(made, as_of=t(8)).isEmpty()

@@ -45,6 +45,7 @@ CASES = [
     (monitoring.slo_error_budget, monitoring.SLO_ERROR_BUDGET_SQL),
     (monitoring.slo_burn_rates, monitoring.SLO_BURN_RATES_SQL),
     (monitoring.anomaly_precision, monitoring.ANOMALY_PRECISION_SQL),
+    (monitoring.tune_alert_threshold, monitoring.ALERT_THRESHOLDS_SQL),
     (monitoring.latest_review_per_alert, monitoring.LATEST_REVIEW_PER_ALERT_SQL),
 ]
 
