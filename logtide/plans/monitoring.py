@@ -9,14 +9,16 @@ earlier, as a monitor on a five-minute schedule does.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.operators import drift, monitors, reviews, slo
 from logtide.plans.common import latest_time
 from logtide.session import work_dir
+from logtide.sources import audit
 from logtide.sources.tables import read_table
 
 CHECK_INTERVAL_MINUTES = 5
@@ -72,10 +74,16 @@ def ingestion_health(spark: SparkSession, data_dir: str, as_of=None, previous_ch
     return monitors.ingestion_health(listing, as_of, monitors.seen_keys_at(listing, "raw", previous_check))
 
 
-def _record(spark: SparkSession, observation: DataFrame, out_dir: str | None, job: str) -> None:
-    """Append a check's SLO observation to the observation table under ``out_dir``."""
-    path = f"{out_dir or work_dir(spark, job)}/slo_observations"
-    observation.write.mode("append").parquet(path)
+def _record(spark: SparkSession, observation: DataFrame, out_dir: str | None, job: str,
+            tables: dict[str, DataFrame]) -> None:
+    """Append a check's SLO observation to the observation table under ``out_dir``, and its run over ``tables`` to the audit."""
+    root, run_id, counts = out_dir or work_dir(spark, job), uuid.uuid4().hex, Observation()
+    source = [audit.dataset_facet(name, frame) for name, frame in tables.items()]
+    audit.record_run(spark, f"{root}/audit", job, run_id, "START", source)
+    counted = observation.observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("success")).alias("unmet"))
+    counted.write.mode("append").parquet(f"{root}/slo_observations")
+    audit.record_run(spark, f"{root}/audit", job, run_id, "COMPLETE", source,
+                     [audit.dataset_facet("slo_observations", observation, counts.get["rows"])], {"unmet": counts.get["unmet"]})
 
 
 def partition_freshness(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +93,7 @@ def partition_freshness(spark: SparkSession, data_dir: str, as_of=None, out_dir:
     as_of = _as_of(listing, as_of)
     check = monitors.partition_freshness(listing, as_of)
     _record(spark, monitors.slo_observation(check, "pipeline_freshness", as_of, F.col("fresh")), out_dir,
-            "partition_freshness")
+            "partition_freshness", {"object_listing": listing})
     return check
 
 
@@ -103,7 +111,7 @@ def contract_compliance(spark: SparkSession, data_dir: str, as_of=None, weightin
     as_of = _as_of(listing, as_of)
     check = monitors.contract_compliance(listing, as_of, weighting)
     _record(spark, monitors.slo_observation(check, "contract_compliance", as_of, F.col("severity") == "healthy"),
-            out_dir, "contract_compliance")
+            out_dir, "contract_compliance", {"object_listing": listing})
     return check
 
 
@@ -114,7 +122,7 @@ def batch_latency(spark: SparkSession, data_dir: str, as_of=None, out_dir: str |
     as_of = _as_of(listing, as_of)
     check = monitors.batch_latency(listing, as_of)
     _record(spark, monitors.slo_observation(check, "spark_batch_latency", as_of, F.col("severity") == "healthy",
-                                            unless_degraded=True), out_dir, "batch_latency")
+                                            unless_degraded=True), out_dir, "batch_latency", {"object_listing": listing})
     return check
 
 
@@ -172,7 +180,8 @@ def health_report(spark: SparkSession, data_dir: str, as_of=None, out_dir: str |
         monitors.slo_observation(checks["batch_latency"], "spark_batch_latency", as_of, healthy, unless_degraded=True),
         monitors.slo_observation(checks["anomaly_precision"], "ml_anomaly_precision", as_of, healthy, unless_degraded=True),
     ]
-    _record(spark, reduce(DataFrame.unionByName, outcomes), out_dir, "health_report")
+    others = {name: read_table(spark, data_dir, name) for name in ("file_columns", "scored_events", "alert_reviews")}
+    _record(spark, reduce(DataFrame.unionByName, outcomes), out_dir, "health_report", {"object_listing": listing} | others)
     return monitors.health_report(checks)
 
 
@@ -210,7 +219,7 @@ def anomaly_precision(spark: SparkSession, data_dir: str, as_of=None, out_dir: s
     as_of = as_of if as_of is not None else latest_time(r, "reviewed_at")
     check = reviews.anomaly_precision(r, as_of)
     _record(spark, monitors.slo_observation(check, "ml_anomaly_precision", as_of, F.col("severity") == "healthy",
-                                            unless_degraded=True), out_dir, "anomaly_precision")
+                                            unless_degraded=True), out_dir, "anomaly_precision", {"alert_reviews": r})
     return check
 
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logtide.operators.bundle import complete_versions
+from logtide.plans import streams
 from logtide.plans.flow import ingest_flow
 from logtide.sources import sinks
 from logtide.sources.quarantine import read_quarantine
@@ -183,3 +184,14 @@ def test_watermarked_windows_emit_closed_windows_once(spark, tmp_path):
     assert one == exact
     rerun = windows.watermarked_window_counts(spark, d, out, file_glob="raw_events.parquet")
     assert rerun.count() == got.count()
+
+
+def test_every_kind_of_run_is_recorded(spark, out_dir):
+    runs = streams.run_audit(spark, data_dir("sf0.001"), out_dir).collect()
+    assert {(r.job, r.event_type) for r in runs} == {(job, event) for job in ("ingest_log_stream", "score_raw_stream", "health_report")
+                                                     for event in ("START", "COMPLETE")}
+    assert all(json.loads(r.inputs) for r in runs)
+    done = {r.job: {d["name"]: d["rows"] for d in json.loads(r.outputs)} for r in runs if r.event_type == "COMPLETE"}
+    assert done["ingest_log_stream"]["raw"] == ingest.read_landed(spark, f"{out_dir}/ingest").count()
+    assert done["score_raw_stream"]["enriched"] == scoring.read_enriched(spark, f"{out_dir}/scoring").count()
+    assert done["health_report"]["slo_observations"] == spark.read.parquet(f"{out_dir}/monitoring/slo_observations").count()
