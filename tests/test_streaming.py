@@ -16,7 +16,7 @@ from logtide.plans.flow import ingest_flow
 from logtide.sources import sinks
 from logtide.sources.quarantine import read_quarantine
 from logtide.sources.audit import read_audit
-from logtide.sources.tables import RAW_EVENT_SCHEMA, read_table
+from logtide.sources.tables import RAW_EVENT_SCHEMA, RAW_TABLE_SCHEMA, read_table
 from logtide.streaming import ingest, scoring, tail, windows
 
 # Input files are slices of the shared test tables, re-split here to simulate arrivals.
@@ -54,6 +54,28 @@ def test_tail_resumes_after_stop(spark, tmp_path):
     assert again.count() == original.count()
 
 
+@pytest.fixture
+def foldered(spark, tmp_path):
+    """Tables stored as folders of several files; the log lines and events are made up."""
+    payload = {"method": "GET", "endpoint": "/", "status_code": 200, "response_time_ms": 9.5, "ip": "203.0.113.7", "session_id": "s", "user_agent": "a"}
+    lines = [f"<134>1 2026-11-02T00:00:00Z web-01 webapp - - - {json.dumps(payload | {'timestamp': f'2026-11-02T00:0{i}:00Z', 'user_id': f'usr_0000000{i}'})}"
+             for i in range(6)]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    arrived = F.timestamp_seconds(F.lit(1793577600) + F.col("line_id") * 60)
+    rows.select("line_id", arrived.alias("received_at"), F.lit("r").alias("relay"), "line").repartition(3).write.parquet(str(tmp_path / "log_lines.parquet"))
+    spark.createDataFrame([(0, 2**32 - 1, "DE")], "ip_start long, ip_end long, country string").write.parquet(str(tmp_path / "geo_ranges.parquet"))
+    events = [(f"2026-11-02T{i:02d}:00:00Z", "GET", "/", 200, 10.0 * i, f"usr_0000000{i % 3}", "203.0.113.7", "s", "a", "DE", False, "1.0",
+               "2026-11-02T00:00:00Z", "normal", i % 2, None, "2026", "11", "02", f"{i:02d}") for i in range(12)]
+    spark.createDataFrame(events, RAW_TABLE_SCHEMA).repartition(3).write.parquet(str(tmp_path / "raw_events.parquet"))
+    return str(tmp_path)
+
+
+def test_streams_follow_log_lines_stored_as_a_folder(spark, foldered, tmp_path):
+    assert streams.tail_log_lines(spark, foldered, str(tmp_path / "tail")).count() == 6
+    landed = streams.ingest_log_stream(spark, foldered, str(tmp_path / "ingest"))
+    assert sorted(r.line_id for r in landed.collect()) == list(range(6))
+
+
 def test_ingest_stream_restart_matches_batch(spark, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
