@@ -76,6 +76,11 @@ def test_streams_follow_log_lines_stored_as_a_folder(spark, foldered, tmp_path):
     assert sorted(r.line_id for r in landed.collect()) == list(range(6))
 
 
+def test_streams_follow_events_stored_as_a_folder(spark, foldered, tmp_path):
+    assert streams.score_raw_stream(spark, foldered, str(tmp_path / "scoring")).count() == 12
+    assert streams.watermarked_window_counts(spark, foldered, str(tmp_path / "windows")).count() > 0
+
+
 def test_ingest_stream_restart_matches_batch(spark, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
