@@ -15,7 +15,7 @@ from logtide.operators import enrich, syslog
 from logtide.operators.dedup import DEDUP_KEY, deduplicate, window_verdicts
 from logtide.operators.traffic import lane_counts_hourly as lane_counts
 from logtide.plans.flow import contract_verdicts, duplicate_letters, ingest_flow, quarantine_rows
-from logtide.session import spread, work_dir
+from logtide.session import rebalance, work_dir
 from logtide.sources import sinks
 from logtide.sources.quarantine import read_quarantine
 from logtide.sources.tables import read_table
@@ -24,7 +24,7 @@ PARSE_KEEP = ("line_id", "received_at")
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "log_lines"))
+    return rebalance(read_table(spark, data_dir, "log_lines"))
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def deduplicate_events(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def dedup_many_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate verdicts, with each row's window, for lines that relays deliver again for hours or days."""
-    return window_verdicts(_complete_events(spread(read_table(spark, data_dir, "resent_lines"))))
+    return window_verdicts(_complete_events(rebalance(read_table(spark, data_dir, "resent_lines"))))
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -271,3 +271,16 @@ def test_deep_nesting_and_long_numbers_do_not_stop_the_parser():
     assert parse_top_level('{"ip": ' + "[" * 200_000 + "}")[0]
     malformed, values, _ = parse_top_level('{"status_code": ' + "9" * 5000 + "}")
     assert not malformed and "9" * 5000 in values
+
+
+def test_lines_of_large_files_are_dealt_into_bounded_partitions(spark, tmp_path):
+    # Made-up lines, in as many files as there are cores.
+    lines = spark.range(0, 40_000, 1, 4).select(F.col("id").alias("line_id"), F.sha2(F.col("id").cast("string"), 512).alias("line"))
+    lines.write.parquet(str(tmp_path / "log_lines.parquet"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "300000")
+    try:
+        held = ingest._lines(spark, str(tmp_path)).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    finally:
+        spark.conf.unset(size)
+    assert sum(held) == 40_000 and max(held) < 6_000
