@@ -124,7 +124,10 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Contract rejects with reason and violations, written partitioned by arrival hour and read back."""
     out = out_dir or work_dir(spark, "quarantine_rejects")
     path = f"{out}/quarantine"
-    sinks.write_hour_partitioned(quarantine_rows(contract_verdicts(_lines(spark, data_dir))), path, fmt="json")
+    # Writing by hour reads the rows twice, once for the borders: the lines are judged only the first time.
+    rejects = quarantine_rows(contract_verdicts(_lines(spark, data_dir))).persist()
+    sinks.write_hour_partitioned(rejects, path, fmt="json")
+    rejects.unpersist()
     return read_quarantine(spark, path)
 
 
