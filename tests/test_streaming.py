@@ -81,6 +81,10 @@ def test_streams_follow_events_stored_as_a_folder(spark, foldered, tmp_path):
     assert streams.watermarked_window_counts(spark, foldered, str(tmp_path / "windows")).count() > 0
 
 
+def test_reprocessing_reads_lines_stored_as_a_folder(spark, foldered, tmp_path):
+    assert streams.reprocess_quarantine(spark, foldered, str(tmp_path / "reprocess")).count() == 0  # nothing was in quarantine
+
+
 def test_ingest_stream_restart_matches_batch(spark, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
