@@ -15,7 +15,7 @@ from logtide.plans import streams
 from logtide.plans.flow import ingest_flow
 from logtide.sources import sinks
 from logtide.sources.quarantine import read_quarantine
-from logtide.sources.audit import read_audit
+from logtide.sources.audit import read_audit, record_run
 from logtide.sources.tables import RAW_EVENT_SCHEMA, RAW_TABLE_SCHEMA, read_table
 from logtide.streaming import ingest, scoring, tail, windows
 
@@ -85,6 +85,12 @@ def test_reprocessing_reads_lines_stored_as_a_folder(spark, foldered, tmp_path):
     assert streams.reprocess_quarantine(spark, foldered, str(tmp_path / "reprocess")).count() == 0  # nothing was in quarantine
 
 
+def test_audit_covers_tables_stored_as_folders(spark, foldered, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "health_report", lambda spark, data_dir, out_dir: record_run(spark, f"{out_dir}/audit", "health_report", "1", "START"))
+    records = streams.run_audit(spark, foldered, str(tmp_path / "audit"))
+    assert {"ingest_log_stream", "score_raw_stream"} <= {r.job for r in records.where("event_type = 'COMPLETE'").collect()}
+
+
 def test_ingest_stream_restart_matches_batch(spark, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
