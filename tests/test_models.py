@@ -41,6 +41,18 @@ def test_one_class_training_scores_zero(spark):
     assert {r.bot_score for r in models.score_bots(assembled, model).collect()} == {0.0}
 
 
+def test_bots_are_scored_in_a_session_that_has_observed_metrics(spark):
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.sql import Observation
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    rows = spark.range(40).select(F.col("id").cast("double").alias("x"), (F.col("id") >= 20).cast("double").alias("label"), F.lit(False).alias("held_out"))
+    assembled = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    scored = models.score_bots(assembled, models.train_bot_classifier(assembled)).collect()
+    assert {r.label for r in scored if r.bot_score > 0.5} == {1.0}
+
+
 def test_retrain_schedule_example(spark):
     batches = spark.createDataFrame([("2026", "03", "16", f"{h:02d}", n) for h, n in
                                      enumerate([100, 300, 199, 1, 600])] + [("2026", "03", "17", "00", 0)],
