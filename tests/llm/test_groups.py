@@ -4,11 +4,12 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 from corpus_rows import docs, no_docs, texts  # fixtures
 from pyspark.sql import functions as F
 
 from logtide.llm.components import connected_components
-from logtide.llm.jaccard import near_duplicates, parity_marks
+from logtide.llm.jaccard import _key_blocks, near_duplicates, parity_marks
 from logtide.llm.repeats import find_repeats
 
 
@@ -39,6 +40,14 @@ def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
     assert near_duplicates(no_docs).collect() == []
 
 
+def test_segment_keys_are_shuffled_in_few_bytes():
+    words = [f"w{i}" for i in range(5000)]
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(words[i:i + 800]) for i in range(0, 4000, 400)])], ["text"])
+    blocks = pa.Table.from_batches(_key_blocks(iter([batch]), 4))
+    size = {c: sum(map(len, blocks[c].to_pylist())) for c in blocks.column_names if c != "bucket"}
+    assert sum(size.values()) < 6 * size["keys"] / 5
+
+
 def test_rows_without_key_and_repeated_rows_stay(docs):
     rows = docs.where("doc_id = 6").select(F.lit(None).cast("long").alias("doc_id"), "text").unionAll(docs.where("doc_id in (6, 7)").select("doc_id", "text"))
     found = near_duplicates(rows.unionAll(docs.where("doc_id = 7").select("doc_id", "text"))).collect()
