@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.payload import parse_top_level
 from logtide.operators import contract, enrich, syslog
-from logtide.operators.dedup import deduplicate, window_verdicts
+from logtide.operators.dedup import _windows, deduplicate, window_verdicts
 from logtide.plans import ingest
 from logtide.plans.flow import ingest_flow
 from logtide.sources.tables import read_table
@@ -205,6 +205,14 @@ def test_windows_of_keys_that_return_for_days(spark):
     assert got == want
 
 
+def test_a_window_is_matched_only_where_rows_of_its_key_arrive(spark):
+    at = 60_000_000
+    rows = [("once", 5 * at, 1, "a"), ("soon again", 5 * at, 2, "b"), ("soon again", 6 * at, 3, "c"), ("next slot", 29 * at, 4, "d"), ("next slot", 31 * at, 5, "e")]
+    windows = _windows(spark.createDataFrame(rows, "__k string, __at long, __order long, __tie string"), 30 * at)
+    got = sorted((r["__k"], r["__slot"], r["__here"]["__kept"]) for r in windows.collect())
+    assert got == [("next slot", 0, "d"), ("next slot", 1, "d"), ("once", 0, "a"), ("soon again", 0, "b")]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_ingest_matches_row_by_row_model(spark, scale):
     d = data_dir(scale)
