@@ -213,6 +213,13 @@ def test_a_window_is_matched_only_where_rows_of_its_key_arrive(spark):
     assert got == [("next slot", 0, "d"), ("next slot", 1, "d"), ("once", 0, "a"), ("soon again", 0, "b")]
 
 
+def test_held_lines_keep_their_text_once(spark):
+    d = data_dir("sf0.001")
+    flow = ingest_flow(read_table(spark, d, "log_lines"), read_table(spark, d, "geo_ranges"))
+    assert "payload" in flow.held[0].columns and "line" not in flow.held[0].columns
+    flow.release()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_ingest_matches_row_by_row_model(spark, scale):
     d = data_dir(scale)
