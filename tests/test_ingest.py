@@ -13,7 +13,7 @@ from logtide.functions.payload import parse_top_level
 from logtide.operators import contract, enrich, syslog
 from logtide.operators.dedup import _windows, deduplicate, window_verdicts
 from logtide.plans import ingest
-from logtide.plans.flow import ingest_flow
+from logtide.plans.flow import contract_verdicts, ingest_flow, quarantine_rows
 from logtide.sources.tables import read_table
 
 # The log lines, payloads, user ids and addresses built below are made up for these tests;
@@ -299,3 +299,15 @@ def test_lines_of_large_files_are_dealt_into_bounded_partitions(spark, tmp_path)
     finally:
         spark.conf.unset(size)
     assert sum(held) == 40_000 and max(held) < 6_000
+
+
+def times_checked(frame) -> int:
+    """How often the plan of ``frame`` matches a row's user id against the contract."""
+    return frame._jdf.queryExecution().optimizedPlan().toString().count("usr_[a-z0-9]{8}")
+
+
+def test_rejects_are_found_by_checking_each_payload_once(spark):
+    lines = lines_frame(spark, [frame(to_json(base_event())), frame(to_json(base_event(user_id="?")))])
+    rejects = quarantine_rows(contract_verdicts(lines))
+    assert [r.rejection_reason for r in rejects.collect()] == ["user_id:pattern_mismatch"]
+    assert times_checked(rejects) == 1
