@@ -311,3 +311,10 @@ def test_rejects_are_found_by_checking_each_payload_once(spark):
     rejects = quarantine_rows(contract_verdicts(lines))
     assert [r.rejection_reason for r in rejects.collect()] == ["user_id:pattern_mismatch"]
     assert times_checked(rejects) == 1
+
+
+def test_repeats_are_sought_after_checking_each_payload_once(spark):
+    sent = frame(to_json(base_event()))
+    events = ingest._complete_events(lines_frame(spark, [sent, sent, frame(to_json(base_event(user_id="?")))]))
+    assert sorted((r.line_id, r.is_duplicate) for r in deduplicate(events).collect()) == [(1, False), (2, True)]
+    assert times_checked(events) == 1
