@@ -232,3 +232,19 @@ def test_every_kind_of_run_is_recorded(spark, out_dir):
     assert done["ingest_log_stream"]["raw"] == ingest.read_landed(spark, f"{out_dir}/ingest").count()
     assert done["score_raw_stream"]["enriched"] == scoring.read_enriched(spark, f"{out_dir}/scoring").count()
     assert done["health_report"]["slo_observations"] == spark.read.parquet(f"{out_dir}/monitoring/slo_observations").count()
+
+
+def test_landing_batches_are_scored_side_by_side(spark, tmp_path, monkeypatch):
+    import threading
+    both, scored = threading.Barrier(2, timeout=60), []
+
+    def score(batch, number, out_dir):
+        both.wait()  # goes on once another batch is being scored, too
+        scored.append(number)
+
+    monkeypatch.setattr(scoring, "_train_ahead", lambda landed, numbers, out_dir: None)
+    monkeypatch.setattr(scoring, "score_micro_batch", score)
+    landed = spark.createDataFrame([(1,), (2,)], "landing_batch long")
+    landed.write.parquet(f"{tmp_path}/log")
+    scoring.run_landing_stream(spark, landed, f"{tmp_path}/log", str(tmp_path))
+    assert sorted(scored) == [1, 2]
