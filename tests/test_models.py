@@ -146,3 +146,17 @@ def test_backtest_learns_from_earlier_days_only(spark):
     found = backtest_bot_classifier(engineer_features(events).persist()).orderBy("day").collect()
     assert [(str(r.day), r.training_rows, r.test_rows, r.test_bots) for r in found] == [("2026-11-04", 104, 104, 96), ("2026-11-06", 208, 104, 96)]
     assert all(r.auc > 0.99 for r in found)
+
+
+def test_trees_are_grown_on_few_partitions(spark):
+    from pyspark.ml import Estimator
+    from pyspark.ml.feature import VectorAssembler
+    seen = []
+
+    class Noting(Estimator):
+        def _fit(self, dataset):
+            seen.append((dataset.rdd.getNumPartitions(), dataset.count()))
+            return VectorAssembler(inputCols=["label"], outputCol="features")
+
+    models._fit_trees(Noting(), spark.range(0, 20_000, 1, 64).select(F.lit(0.0).alias("label")))
+    assert seen == [(4, 20_000)]
